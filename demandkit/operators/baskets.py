@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.operators.cleaning import ORDER_BASKETS_SQL
+
 # Surprise-bag sizes: (name, initial, fewest items, most items, price, variety).
 BAG_SIZES = (
     ("small", "S", 3, 4, 29.0, "low"),
@@ -239,3 +241,13 @@ def clearance_summary(candidates: DataFrame, min_pool: int = MIN_POOL_FOR_BAGS)
         F.when(F.col("list_id").isNull(), F.lit("slow_moving")).otherwise(F.lit("near_expiry")).alias("reason"),
         (F.col("pool_size") >= min_pool).alias("recommend_bags"),
     )
+
+
+# Reference SQL (DuckDB, over a view named pos_lines).
+
+COPURCHASE_COUNTS_SQL = f"""
+WITH b AS ({ORDER_BASKETS_SQL})
+SELECT a.item_id AS item_id_a, c.item_id AS item_id_b, CAST(COUNT(*) AS BIGINT) AS orders_together
+FROM b a JOIN b c ON a.order_id = c.order_id AND a.item_id < c.item_id
+GROUP BY 1, 2
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.operators.cleaning import CLEAN_LINES_SQL, ITEM_CATALOG_SQL
+
 
 def catalog_names(catalog: DataFrame) -> DataFrame:
     """One name per ``item_id``: the named row with the highest ``order_count`` (null lowest),
@@ -45,3 +47,17 @@ def attach_item_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every item with clean lines and its display name."""
     items = lines.select("item_id").distinct()
     return with_names(items, catalog_names(catalog)).select("item_id", "item_name")
+
+
+# Reference SQL (DuckDB, over views pos_lines and item_catalog).
+
+ITEM_NAMES_SQL = f"""
+SELECT item_id, item_name FROM ({ITEM_CATALOG_SQL}) c
+WHERE item_id IS NOT NULL AND item_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY order_count DESC NULLS LAST, item_name) = 1
+"""
+
+ATTACH_ITEM_NAMES_SQL = f"""
+SELECT i.item_id, COALESCE(n.item_name, CAST(i.item_id AS VARCHAR)) AS item_name
+FROM (SELECT DISTINCT item_id FROM ({CLEAN_LINES_SQL}) c) i LEFT JOIN ({ITEM_NAMES_SQL}) n USING (item_id)
+"""

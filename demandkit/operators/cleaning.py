@@ -159,3 +159,93 @@ def filter_date_range(lines: DataFrame, start: str = "2022-01-01", end: str = "2
 def order_baskets(lines: DataFrame) -> DataFrame:
     """Distinct ``(order_id, item_id)`` edges among clean lines."""
     return lines.select("order_id", "item_id").distinct()
+
+
+# Reference SQL (DuckDB, over a view named pos_lines) stating what the cleaning computes.
+
+
+def _sql_strip(x: str) -> str:
+    return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _sql_number(x: str) -> str:
+    return rf"(CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({x} AS DOUBLE) END)"
+
+
+def _sql_whole(x: str) -> str:
+    n = _sql_number(x)
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) "
+        f"WHEN abs({n}) < 9e18 AND {n} = trunc({n}) THEN CAST({n} AS BIGINT) END)"
+    )
+
+
+def _sql_quantity(x: str) -> str:
+    n = _sql_number(x)
+    return (
+        f"COALESCE(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END, "
+        f"CASE WHEN abs({n}) < 9e18 THEN CAST(trunc({n}) AS BIGINT) END, 0)"
+    )
+
+
+def _sql_time(x: str) -> str:
+    return (
+        f"COALESCE(CASE WHEN regexp_full_match({x}, '[0-9]+') AND TRY_CAST({x} AS BIGINT) <= 253402300799 "
+        f"THEN make_timestamp(TRY_CAST({x} AS BIGINT) * 1000000) END, "
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({x}, '%d/%m/%Y %H:%M') END, "
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,6}})?)?') "
+        f"THEN try_strptime(replace({x}, 'T', ' '), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M']) END)"
+    )
+
+
+TYPED_LINES_SQL = f"""
+SELECT id_item, order_id,
+  {_sql_whole(_sql_strip('item_id'))} AS item_id,
+  {_sql_whole(_sql_strip('place_id'))} AS place_id,
+  title,
+  {_sql_quantity(_sql_strip('quantity'))} AS quantity,
+  {_sql_number(_sql_strip('price'))} AS price,
+  {_sql_number(_sql_strip('cost'))} AS cost,
+  {_sql_number(_sql_strip('total_amount'))} AS total_amount,
+  {_sql_time(_sql_strip('created_order'))} AS order_date,
+  status_order, type, channel, payment_method, source,
+  COALESCE(lower({_sql_strip('status_order')}) = 'closed', false) AS is_closed,
+  created_order AS raw_created_order, item_id AS raw_item_id
+FROM pos_lines
+"""
+
+CLEAN_LINES_SQL = f"""
+SELECT id_item, order_id, item_id, place_id, title, quantity, price, cost, total_amount, order_date,
+  status_order, type, channel, payment_method, source
+FROM ({TYPED_LINES_SQL}) typed
+WHERE order_date IS NOT NULL AND is_closed AND item_id IS NOT NULL
+"""
+
+QUARANTINE_LINES_SQL = f"""
+SELECT id_item, order_id,
+  CASE WHEN order_date IS NULL THEN 'unparseable_date' WHEN NOT is_closed THEN 'not_closed' ELSE 'bad_item_id' END AS reason,
+  raw_created_order AS created_order, status_order, raw_item_id AS item_id
+FROM ({TYPED_LINES_SQL}) typed
+WHERE order_date IS NULL OR NOT is_closed OR item_id IS NULL
+"""
+
+ORDER_TIMES_SQL = f"SELECT id_item, created_order, {_sql_time(_sql_strip('created_order'))} AS order_date FROM pos_lines"
+
+EPOCH_TIMES_SQL = (
+    f"SELECT id_item, created_order, CASE WHEN regexp_full_match({_sql_strip('created_order')}, '[0-9]+') "
+    f"AND TRY_CAST({_sql_strip('created_order')} AS BIGINT) <= 253402300799 "
+    f"THEN make_timestamp(TRY_CAST({_sql_strip('created_order')} AS BIGINT) * 1000000) END AS epoch_time FROM pos_lines"
+)
+
+DATE_RANGE_SQL = f"""
+SELECT * FROM ({CLEAN_LINES_SQL}) c
+WHERE CAST(order_date AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2022-03-31'
+"""
+
+ORDER_BASKETS_SQL = f"SELECT DISTINCT order_id, item_id FROM ({CLEAN_LINES_SQL}) c"
+
+ITEM_CATALOG_SQL = f"""
+SELECT {_sql_whole(_sql_strip('item_id'))} AS item_id, item_name, CAST(order_count AS BIGINT) AS order_count
+FROM item_catalog
+"""

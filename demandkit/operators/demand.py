@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.operators.cleaning import CLEAN_LINES_SQL
+
 PERIODS = ("D", "W", "M")
 
 
@@ -130,3 +132,47 @@ def item_totals(demand: DataFrame, keys=("item_id",)) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+# Reference SQL (DuckDB, over views pos_lines and item_catalog).
+
+DAILY_DEMAND_SQL = f"""
+SELECT CAST(order_date AS DATE) AS date, item_id, CAST(SUM(quantity) AS BIGINT) AS quantity
+FROM ({CLEAN_LINES_SQL}) c GROUP BY 1, 2
+"""
+
+DAILY_DEMAND_BY_PLACE_SQL = f"""
+SELECT CAST(order_date AS DATE) AS date, item_id, place_id, CAST(SUM(quantity) AS BIGINT) AS quantity
+FROM ({CLEAN_LINES_SQL}) c WHERE place_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+_WEEK_END = "CAST(CAST(order_date AS DATE) + CAST((7 - isodow(CAST(order_date AS DATE))) % 7 AS INTEGER) AS DATE)"
+
+WEEKLY_DEMAND_BY_ITEM_SQL = f"""
+SELECT item_id, {_WEEK_END} AS period_end, CAST(SUM(quantity) AS BIGINT) AS quantity
+FROM ({CLEAN_LINES_SQL}) c GROUP BY 1, 2
+"""
+
+WEEKLY_DEMAND_FILLED_SQL = f"""
+WITH t AS (SELECT {_WEEK_END} AS period_end, SUM(quantity) AS quantity FROM ({CLEAN_LINES_SQL}) c GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(period_end), max(period_end), INTERVAL 7 DAY)) AS DATE) AS period_end FROM t)
+SELECT cal.period_end, CAST(COALESCE(t.quantity, 0) AS BIGINT) AS quantity FROM cal LEFT JOIN t USING (period_end)
+"""
+
+DEMAND_SUMMARY_SQL = f"""
+SELECT CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS total_quantity, CAST(COUNT(DISTINCT item_id) AS BIGINT) AS unique_items,
+  MIN(date) AS first_date, MAX(date) AS last_date
+FROM ({DAILY_DEMAND_SQL}) d
+"""
+
+DEMAND_HISTORY_SQL = f"""
+WITH t AS (SELECT date, CAST(SUM(quantity) AS BIGINT) AS quantity FROM ({DAILY_DEMAND_SQL}) d GROUP BY 1)
+SELECT date, quantity, CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS rank
+FROM t WHERE date >= (SELECT max(date) FROM t) - INTERVAL 90 DAY
+"""
+
+RECENT_TRADING_DAYS_SQL = f"""
+WITH t AS (SELECT date, CAST(SUM(quantity) AS BIGINT) AS quantity FROM ({DAILY_DEMAND_SQL}) d GROUP BY 1
+           ORDER BY date DESC LIMIT 180)
+SELECT date, quantity, CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS rank FROM t
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.operators.catalog import catalog_order_counts
+from demandkit.operators.cleaning import ITEM_CATALOG_SQL
+from demandkit.operators.demand import DAILY_DEMAND_SQL
 
 LAGS = (1, 2, 3, 7, 14)
 ROLLING_ROWS = 7
@@ -122,3 +124,31 @@ def next_day_features(demand: DataFrame, catalog: DataFrame, keys=("item_id",))
     return full.select(
         *keys, "target_date", *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS]
     )
+
+
+# Reference SQL (DuckDB, over views pos_lines and item_catalog).
+
+_W = "OVER (PARTITION BY item_id ORDER BY date)"
+
+LAG_FEATURES_SQL = f"""
+SELECT date, item_id, quantity,
+  {', '.join(f'CAST(lag(quantity, {k}) {_W} AS DOUBLE) AS lag_{k}' for k in LAGS)}
+FROM ({DAILY_DEMAND_SQL}) d
+"""
+
+ROLLING_FEATURES_SQL = f"""
+SELECT date, item_id, quantity,
+  AVG(CAST(quantity AS DOUBLE)) OVER (PARTITION BY item_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS rolling_mean_7,
+  COALESCE(stddev_samp(CAST(quantity AS DOUBLE)) OVER (PARTITION BY item_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), 0.0)
+    AS rolling_std_7
+FROM ({DAILY_DEMAND_SQL}) d
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+WITH oc AS (SELECT item_id, MAX(order_count) AS order_count FROM ({ITEM_CATALOG_SQL}) c
+            WHERE item_id IS NOT NULL AND order_count IS NOT NULL GROUP BY 1)
+SELECT d.date, d.item_id, d.quantity, CAST(isodow(d.date) - 1 AS INTEGER) AS day_of_week, CAST(month(d.date) AS INTEGER) AS month,
+  CAST(CASE WHEN isodow(d.date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend, CAST(day(d.date) AS INTEGER) AS day_of_month,
+  CAST(COALESCE(oc.order_count, 0) AS DOUBLE) AS order_count
+FROM ({DAILY_DEMAND_SQL}) d LEFT JOIN oc USING (item_id)
+"""

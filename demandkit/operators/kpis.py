@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.operators.demand import DAILY_DEMAND_SQL
 from demandkit.operators.pnl import exact_mean
 
 CRITICAL_WASTE_RATE = 0.30
@@ -151,3 +152,35 @@ def inventory_alerts(efficiency: DataFrame, stockout: DataFrame) -> DataFrame:
         .filter(F.col("a.raised"))
         .select("a.priority", F.col("a.item_count").cast("bigint").alias("item_count"))
     )
+
+
+# Reference SQL (DuckDB, over a view named pos_lines).
+
+WASTE_RISK_TIERS_SQL = f"""
+WITH t AS (SELECT item_id, CAST(SUM(quantity) AS BIGINT) AS total_quantity FROM ({DAILY_DEMAND_SQL}) d GROUP BY 1),
+q AS (SELECT quantile_cont(CAST(total_quantity AS DOUBLE), 0.25) AS p25, quantile_cont(CAST(total_quantity AS DOUBLE), 0.5) AS p50 FROM t)
+SELECT item_id, total_quantity, p25, p50,
+  CASE WHEN total_quantity <= p25 THEN 'critical' WHEN total_quantity <= p50 THEN 'moderate' ELSE 'healthy' END AS tier
+FROM t CROSS JOIN q
+"""
+
+STOCKOUT_RISK_SQL = f"""
+WITH s AS (SELECT item_id, COUNT(*) AS n, AVG(CAST(quantity AS DOUBLE)) AS m, COALESCE(stddev_samp(CAST(quantity AS DOUBLE)), 0) AS sd
+           FROM ({DAILY_DEMAND_SQL}) d GROUP BY 1),
+c AS (SELECT CAST(COUNT(*) FILTER (WHERE n >= 2 AND ((m = 0 AND sd > 0) OR (m <> 0 AND sd / m > 1.0))) AS BIGINT) AS high_variance_items FROM s)
+SELECT high_variance_items, CAST(trunc(0.5 * high_variance_items) AS BIGINT) AS stockouts_prevented FROM c
+"""
+
+INVENTORY_EFFICIENCY_SQL = f"""
+WITH t AS (SELECT CAST(COUNT(*) AS BIGINT) AS total_items,
+             CAST(COUNT(*) FILTER (WHERE tier = 'healthy') AS BIGINT) AS healthy_items,
+             CAST(COUNT(*) FILTER (WHERE tier = 'critical') AS BIGINT) AS critical_count,
+             CAST(COUNT(*) FILTER (WHERE tier = 'moderate') AS BIGINT) AS moderate_count
+           FROM ({WASTE_RISK_TIERS_SQL}) w)
+SELECT total_items, healthy_items,
+  CASE WHEN total_items > 0 THEN healthy_items / total_items * 100.0 ELSE 0.0 END AS efficiency_pct,
+  15.0::DOUBLE AS improvement_potential_pct, critical_count, moderate_count,
+  critical_count + moderate_count AS total_at_risk,
+  CASE WHEN total_items > 0 THEN (critical_count + moderate_count) / total_items * 100.0 ELSE 0.0 END AS at_risk_pct
+FROM t
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.operators.cleaning import CLEAN_LINES_SQL
+
 # Margin tiers: (highest unit price of the tier, margin percent); above the last, DEFAULT_TOP_MARGIN.
 DEFAULT_MARGIN_TIERS = ((30.0, 30), (100.0, 40), (200.0, 45))
 DEFAULT_TOP_MARGIN = 50
@@ -203,3 +205,70 @@ def performance_bands(ip: DataFrame, low: float = 35, medium: float = 42, high:
         .otherwise(F.lit("excellent"))
     )
     return ip.select("item_id", "title", "margin_pct", band.cast("string").alias("band"))
+
+
+# Reference SQL (DuckDB, over a view named pos_lines).
+
+LINE_PNL_SQL = f"""
+WITH p AS (SELECT *, COALESCE(price, 0.0) AS price0 FROM ({CLEAN_LINES_SQL}) c),
+m AS (SELECT *, CAST(CASE WHEN price0 <= 30 THEN 30 WHEN price0 <= 100 THEN 40 WHEN price0 <= 200 THEN 45 ELSE 50 END AS INTEGER)
+             AS margin_pct FROM p)
+SELECT id_item, order_id, item_id, title, price, quantity, margin_pct,
+  price0 * quantity AS revenue,
+  price0 * (CAST(1 AS DOUBLE) - margin_pct / CAST(100 AS DOUBLE)) * quantity AS cost,
+  price0 * quantity - price0 * (CAST(1 AS DOUBLE) - margin_pct / CAST(100 AS DOUBLE)) * quantity AS profit
+FROM m
+"""
+
+_EXACT_LINES = f"""
+SELECT *, CAST(CAST(COALESCE(price, 0) AS DECIMAL(20,2)) * quantity AS DECIMAL(38,6)) AS r,
+  CAST(CAST(COALESCE(price, 0) AS DECIMAL(20,2)) * (100 - margin_pct) * quantity / 100 AS DECIMAL(38,6)) AS c
+FROM ({LINE_PNL_SQL}) l
+"""
+
+PNL_OVERALL_SQL = f"""
+WITH t AS (SELECT COALESCE(SUM(r), 0) AS r, COALESCE(SUM(c), 0) AS c, AVG(margin_pct) AS avg_margin_pct FROM ({_EXACT_LINES}) x)
+SELECT CAST(r AS DOUBLE) AS total_revenue, CAST(c AS DOUBLE) AS total_cost, CAST(r - c AS DOUBLE) AS total_profit,
+  CASE WHEN r > 0 THEN CAST(r - c AS DOUBLE) / CAST(r AS DOUBLE) * 100.0 ELSE 0.0 END AS profit_margin_pct,
+  CAST(avg_margin_pct AS DOUBLE) AS avg_margin_pct
+FROM t
+"""
+
+ITEM_PNL_SQL = f"""
+SELECT item_id, title, CAST(SUM(quantity) AS BIGINT) AS quantity_sold, CAST(SUM(r) AS DOUBLE) AS revenue,
+  CAST(SUM(c) AS DOUBLE) AS cost, CAST(SUM(r) - SUM(c) AS DOUBLE) AS profit,
+  CAST(SUM(CAST(COALESCE(price, 0) AS DECIMAL(38,2))) AS DOUBLE) / COUNT(*) AS avg_price,
+  CAST(AVG(margin_pct) AS DOUBLE) AS margin_pct
+FROM ({_EXACT_LINES}) x WHERE title IS NOT NULL GROUP BY item_id, title
+"""
+
+
+def _top_sql(where: str, order: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}, item_id, title) AS INTEGER) AS rank, item_id, left(title, 50) AS title,
+  quantity_sold, revenue, cost, profit, margin_pct
+FROM ({ITEM_PNL_SQL}) i WHERE {where}
+QUALIFY rank <= 20
+"""
+
+
+TOP_PROFIT_SQL = _top_sql("true", "profit DESC")
+LOW_MARGIN_SQL = _top_sql("quantity_sold > 5", "margin_pct")
+HIGH_MARGIN_SQL = _top_sql("quantity_sold > 5", "margin_pct DESC")
+LOSS_MAKING_SQL = _top_sql("profit < 0", "profit")
+
+MARGIN_DISTRIBUTION_SQL = f"""
+SELECT CASE WHEN margin_pct <= 0 THEN 'Negative' WHEN margin_pct <= 10 THEN '0-10%' WHEN margin_pct <= 20 THEN '10-20%'
+            WHEN margin_pct <= 30 THEN '20-30%' WHEN margin_pct <= 50 THEN '30-50%' ELSE '50%+' END AS band,
+  CAST(CASE WHEN margin_pct <= 0 THEN 1 WHEN margin_pct <= 10 THEN 2 WHEN margin_pct <= 20 THEN 3
+            WHEN margin_pct <= 30 THEN 4 WHEN margin_pct <= 50 THEN 5 ELSE 6 END AS INTEGER) AS band_order,
+  CAST(COUNT(*) AS BIGINT) AS item_count
+FROM ({ITEM_PNL_SQL}) i WHERE margin_pct IS NOT NULL GROUP BY 1, 2
+"""
+
+PERFORMANCE_BANDS_SQL = f"""
+SELECT item_id, title, margin_pct,
+  CASE WHEN margin_pct IS NULL THEN NULL WHEN margin_pct < 35 THEN 'poor' WHEN margin_pct < 42 THEN 'fair'
+       WHEN margin_pct < 48 THEN 'good' ELSE 'excellent' END AS band
+FROM ({ITEM_PNL_SQL}) i
+"""

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.operators.catalog import with_names
-from demandkit.operators.demand import item_totals
+from demandkit.operators.catalog import ITEM_NAMES_SQL, with_names
+from demandkit.operators.cleaning import ITEM_CATALOG_SQL
+from demandkit.operators.demand import DAILY_DEMAND_SQL, item_totals
 
 
 def _ranked(top: DataFrame, *order) -> DataFrame:
@@ -102,3 +103,45 @@ def lowest_volume_items(demand: DataFrame, names: DataFrame, n: int = 20) -> Dat
     return _ranked(named, "total_quantity", "item_id").select(
         F.col("rank").cast("int"), "item_id", "item_name", "total_quantity", "sale_days"
     )
+
+
+# Reference SQL (DuckDB, over views pos_lines and item_catalog).
+
+_TOTALS = f"""
+SELECT item_id, CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(COUNT(*) AS BIGINT) AS sale_days,
+  MIN(date) AS first_date, MAX(date) AS last_date
+FROM ({DAILY_DEMAND_SQL}) d GROUP BY item_id
+"""
+
+BEST_SELLERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC, item_id) AS INTEGER) AS rank, t.item_id,
+  COALESCE(n.item_name, CAST(t.item_id AS VARCHAR)) AS item_name, total_quantity, 'best_seller' AS status
+FROM ({_TOTALS}) t LEFT JOIN ({ITEM_NAMES_SQL}) n USING (item_id)
+QUALIFY rank <= 20
+"""
+
+SLOW_MOVERS_SQL = f"""
+WITH v AS (SELECT *, CAST(total_quantity AS DOUBLE) / (date_diff('day', first_date, last_date) + 1) AS velocity FROM ({_TOTALS}) t)
+SELECT CAST(row_number() OVER (ORDER BY velocity, item_id) AS INTEGER) AS rank, v.item_id,
+  COALESCE(n.item_name, CAST(v.item_id AS VARCHAR)) AS item_name, total_quantity, sale_days,
+  round_even(velocity, 3) AS avg_daily_demand, 'slow_moving' AS status
+FROM v LEFT JOIN ({ITEM_NAMES_SQL}) n USING (item_id)
+WHERE velocity <= 1.0
+QUALIFY rank <= 50
+"""
+
+LOWEST_VOLUME_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_quantity, item_id) AS INTEGER) AS rank, t.item_id,
+  COALESCE(n.item_name, CAST(t.item_id AS VARCHAR)) AS item_name, total_quantity, sale_days
+FROM ({_TOTALS}) t LEFT JOIN ({ITEM_NAMES_SQL}) n USING (item_id)
+QUALIFY rank <= 20
+"""
+
+TOP_ITEMS_BY_ORDERS_SQL = f"""
+WITH best AS (
+  SELECT item_id, item_name, order_count FROM ({ITEM_CATALOG_SQL}) c
+  WHERE item_id IS NOT NULL AND order_count IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY order_count DESC, item_name NULLS LAST) = 1)
+SELECT CAST(row_number() OVER (ORDER BY order_count DESC, item_id) AS INTEGER) AS rank, item_id, item_name, order_count
+FROM best QUALIFY rank <= 50
+"""
