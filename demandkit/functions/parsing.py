@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal or scientific number text, optionally signed.
-NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Day-first order time, leading zeros optional: D/M/YYYY H:MM.
-DAY_FIRST_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+DAY_FIRST_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 # ISO order time with a space or T, optional seconds and fraction.
-ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.[0-9]{1,6})?)?$"
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?$"
 # Last second of year 9999; larger epoch values have no timestamp.
 MAX_EPOCH_SECONDS = 253402300799
-# Largest magnitude a double may have and still convert to bigint.
-_BIGINT_SAFE = 9.0e18
+# Characters removed from both ends of exported text: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+# Exact decimal used to read number text; text that is not a plain or scientific decimal
+# (NaN, Infinity, 1d, 0x10, letters) does not convert.
+NUMBER_TYPE = "decimal(38,10)"
 
 
 def as_col(c: Column | str) -> Column:
@@ -27,32 +29,27 @@ def as_col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs and line breaks."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    return F.btrim(as_col(c), F.lit(WHITESPACE))
+
+
+def _decimal(t: Column) -> Column:
+    return t.try_cast(NUMBER_TYPE)
 
 
 def numeric_text(c: Column | str) -> Column:
     """Number text as double; ``NaN``, infinities and any other text become null."""
-    t = strip_ws(c)
-    return F.when(t.rlike(NUMERIC_TEXT), t.try_cast("double"))
+    return _decimal(strip_ws(c)).cast("double")
 
 
 def whole_number(c: Column | str) -> Column:
     """Text that holds a whole number (``1234`` or ``1234.0``) as bigint, else null."""
-    t = strip_ws(c)
-    d = numeric_text(t)
-    from_double = F.when(
-        (F.abs(d) < _BIGINT_SAFE) & ((d % 1) == 0), d.cast("bigint")
-    )
-    return F.coalesce(F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint")), from_double)
+    d = _decimal(strip_ws(c))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def truncated_quantity(c: Column | str) -> Column:
     """Units as bigint, truncated toward zero; missing or unreadable text counts as 0."""
-    t = strip_ws(c)
-    d = numeric_text(t)
-    exact = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
-    truncated = F.when(F.abs(d) < _BIGINT_SAFE, d.cast("bigint"))
-    return F.coalesce(exact, truncated, F.lit(0).cast("bigint"))
+    return F.coalesce(_decimal(strip_ws(c)).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:
@@ -66,8 +63,8 @@ def epoch_seconds_to_timestamp(c: Column | str) -> Column:
     )
 
 
-def _part(t: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(t, pattern, idx).try_cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
 def parse_order_time(c: Column | str) -> Column:
@@ -75,33 +72,34 @@ def parse_order_time(c: Column | str) -> Column:
 
     Tried in order after trimming: epoch seconds, day-first ``D/M/YYYY H:MM`` and ISO
     ``YYYY-MM-DD HH:MM[:SS[.f]]`` with a space or ``T``. Impossible calendar values (31/02,
-    month 13, hour 24) and anything else give null.
+    month 13, hour 24) and anything else give null. Each shape is recognised by one pattern
+    match; its fields are then cut out with plain substring functions and validated by
+    ``try_make_timestamp_ntz``, so no time zone is involved.
     """
     t = strip_ws(c)
+    date_part = F.substring_index(t, " ", 1)
+    time_part = F.substring_index(t, " ", -1)
     day_first = F.when(
         t.rlike(DAY_FIRST_TIME),
         F.try_make_timestamp_ntz(
-            _part(t, DAY_FIRST_TIME, 3),
-            _part(t, DAY_FIRST_TIME, 2),
-            _part(t, DAY_FIRST_TIME, 1),
-            _part(t, DAY_FIRST_TIME, 4),
-            _part(t, DAY_FIRST_TIME, 5),
+            _int(F.substring_index(date_part, "/", -1)),
+            _int(F.substring_index(F.substring_index(date_part, "/", 2), "/", -1)),
+            _int(F.substring_index(date_part, "/", 1)),
+            _int(F.substring_index(time_part, ":", 1)),
+            _int(F.substring_index(time_part, ":", -1)),
             F.lit(0),
         ),
     )
-    iso_secs = F.concat(
-        F.coalesce(F.nullif(F.regexp_extract(t, ISO_TIME, 7), F.lit("")), F.lit("0")),
-        F.regexp_extract(t, ISO_TIME, 8),
-    ).try_cast("decimal(8,6)")
+    seconds = F.substring(t, 18, 9)
     iso = F.when(
         t.rlike(ISO_TIME),
         F.try_make_timestamp_ntz(
-            _part(t, ISO_TIME, 1),
-            _part(t, ISO_TIME, 2),
-            _part(t, ISO_TIME, 3),
-            _part(t, ISO_TIME, 4),
-            _part(t, ISO_TIME, 5),
-            iso_secs,
+            _int(F.substring(t, 1, 4)),
+            _int(F.substring(t, 6, 2)),
+            _int(F.substring(t, 9, 2)),
+            _int(F.substring(t, 12, 2)),
+            _int(F.substring(t, 15, 2)),
+            F.coalesce(seconds.try_cast("decimal(8,6)"), F.lit(0).cast("decimal(8,6)")),
         ),
     )
     return F.coalesce(epoch_seconds_to_timestamp(t), day_first, iso)
