@@ -56,7 +56,7 @@ def resample_demand(lines: DataFrame, period: str = "W") -> DataFrame:
     p = period.upper()
     if p == "M":
         steps = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))
-        calendar = bounds.select(F.last_day(F.explode(steps)).alias("period_end"))
+        calendar = bounds.select(F.explode(steps).alias("m")).select(F.last_day("m").alias("period_end"))
     else:
         step = F.expr("INTERVAL 7 DAYS") if p == "W" else F.expr("INTERVAL 1 DAY")
         calendar = bounds.select(F.explode(F.sequence("lo", "hi", step)).alias("period_end"))

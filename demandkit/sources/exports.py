@@ -43,7 +43,7 @@ def read_order_lines(spark: SparkSession, paths: list[str] | str, fmt: str = "pa
     if not paths:
         raise ValueError("no export files given")
     if fmt == "parquet":
-        return project_used_columns(_read_one(spark, paths, fmt) if len(paths) > 1 else _read_one(spark, paths[0], fmt))
+        return project_used_columns(spark.read.option("mergeSchema", "true").parquet(*paths))
     parts = [project_used_columns(_read_one(spark, p, fmt)) for p in paths]
     out = parts[0]
     for p in parts[1:]:
