@@ -54,9 +54,14 @@ def feature_scores(train: DataFrame, k: int = SELECT_K, features=FEATURE_COLUMNS
     aggregate pass; ``selected`` marks the k best (ties by position), all when there are <= k."""
     train = _zero_filled(train, features)
     y = F.col("quantity").cast("double")
+    # Pearson r as covariance over the product of deviations; a constant feature has zero
+    # deviation and gets no r (score 0) instead of a division by zero.
     stats = train.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.corr(F.col(f), y).alias(f"r_{i}") for i, f in enumerate(features)],
+        *[
+            F.try_divide(F.covar_pop(F.col(f), y), F.stddev_pop(F.col(f)) * F.stddev_pop(y)).alias(f"r_{i}")
+            for i, f in enumerate(features)
+        ],
     )
     rows = F.array(
         *[

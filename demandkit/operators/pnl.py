@@ -28,7 +28,7 @@ AMOUNT = "decimal(38,6)"
 
 def exact_mean(c: F.Column, money: str = "decimal(38,2)") -> F.Column:
     """Mean of a two-decimal money column: exact decimal sum over the row count, as double."""
-    return F.sum(c.cast(money)).cast("double") / F.count(c)
+    return F.try_divide(F.sum(c.cast(money)).cast("double"), F.count(c))
 
 
 def margin_for_price(price: F.Column, tiers=DEFAULT_MARGIN_TIERS, top: int = DEFAULT_TOP_MARGIN) -> F.Column:
