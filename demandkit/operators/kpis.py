@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.operators.demand import DAILY_DEMAND_SQL
-from demandkit.operators.pnl import exact_mean
 
 CRITICAL_WASTE_RATE = 0.30
 MODERATE_WASTE_RATE = 0.15
@@ -54,9 +53,13 @@ def waste_risk(
         F.coalesce(F.sum(F.when(F.col("tier") == "moderate", F.col("total_quantity"))), F.lit(0)).alias("mod_units"),
     )
     critical = tiers.filter(F.col("tier") == "critical").select("item_id")
-    price = (
-        lines.join(critical, "item_id", "left_semi")
-        .agg(exact_mean(F.coalesce("price", F.lit(0.0))).alias("mean_price"))
+    # Price sums and line counts per item first, so only one row per item meets the join.
+    per_item = lines.groupBy("item_id").agg(
+        F.sum(F.coalesce("price", F.lit(0.0)).cast("decimal(38,2)")).alias("price_sum"),
+        F.count(F.lit(1)).alias("line_count"),
+    )
+    price = per_item.join(critical, "item_id", "left_semi").agg(
+        F.try_divide(F.sum("price_sum").cast("double"), F.sum("line_count")).alias("mean_price")
     )
     crit_waste = (F.lit(float(critical_rate)) * F.col("crit_units")).cast("bigint")
     mod_waste = (F.lit(float(moderate_rate)) * F.col("mod_units")).cast("bigint")

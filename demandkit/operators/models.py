@@ -139,6 +139,10 @@ def forecaster_pipeline(
                 maxDepth=forest.max_depth,
                 featureSubsetStrategy="all",
                 seed=seed,
+                # Larger node batches per pass over the data and cached node ids: fewer,
+                # cheaper passes for deep trees, with the same trees as a result.
+                maxMemoryInMB=1024,
+                cacheNodeIds=True,
             ),
             GBTRegressor(
                 featuresCol="_features",
