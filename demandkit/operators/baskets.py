@@ -89,6 +89,7 @@ def clearance_candidates(
     )
     cands = lists.unionByName(slow_req)
     seller_ids = sellers.select(F.col("item_id").alias("_sid"), F.lit(True).alias("_is_seller"))
+    # The seller list is a top-n (n rows at most), so broadcasting it is bounded.
     flagged = cands.join(F.broadcast(seller_ids), F.col("item_id") == F.col("_sid"), "left")
     lookup = item_names.select(F.col("item_id").alias("_nid"), F.col("item_name").alias("_nname"))
     named = flagged.join(lookup, F.col("item_id") == F.col("_nid"), "left")
@@ -136,12 +137,11 @@ def smart_bundles(
         .agg(F.count(F.lit(1)).cast("bigint").alias("copurchase"))
     )
     # Every candidate meets every seller: the seller list is a bounded top-n, attached as one
-    # broadcast array and exploded, so each candidate fans out to at most n rows.
-    seller_list = seller_rows.agg(F.collect_list(F.struct("seller_item_id", "seller_total", "seller_rank")).alias("s"))
+    # scalar array and exploded, so each candidate fans out to at most n rows.
+    seller_list = seller_rows.agg(F.collect_list(F.struct("seller_item_id", "seller_total", "seller_rank"))).scalar()
     scored = (
         pool.select("list_id", "position", F.col("item_id").alias("clear_item_id"), "reason")
-        .join(F.broadcast(seller_list), how="inner")
-        .select("list_id", "position", "clear_item_id", "reason", F.explode("s").alias("s"))
+        .select("list_id", "position", "clear_item_id", "reason", F.explode(seller_list).alias("s"))
         .select("list_id", "position", "clear_item_id", "reason", "s.*")
         .join(co, ["clear_item_id", "seller_item_id"], "left")
         .withColumn("copurchase", F.coalesce("copurchase", F.lit(0)).cast("bigint"))

@@ -90,8 +90,8 @@ def demand_summary(
             raise ValueError("a store filter needs demand by place")
         d = d.filter(F.col("place_id") == F.lit(place_id))
     if last_n_days:
-        last = d.agg(F.max("date").alias("_last"))
-        d = d.join(F.broadcast(last), F.col("date") >= F.date_sub("_last", int(last_n_days)))
+        last = d.agg(F.max("date")).scalar()
+        d = d.filter(F.col("date") >= F.date_sub(last, int(last_n_days)))
     return d.agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
         F.countDistinct("item_id").alias("unique_items"),
@@ -111,8 +111,8 @@ def demand_history(demand: DataFrame, last_n_days: int = 90) -> DataFrame:
     Only the kept dates (at most N + 1 rows) reach the final single-partition ranking.
     """
     totals = daily_totals(demand)
-    last = totals.agg(F.max("date").alias("_last"))
-    kept = totals.join(F.broadcast(last), F.col("date") >= F.date_sub("_last", int(last_n_days)))
+    last = totals.agg(F.max("date")).scalar()
+    kept = totals.filter(F.col("date") >= F.date_sub(last, int(last_n_days)))
     return kept.select(
         "date", "quantity", F.row_number().over(Window.orderBy("date")).alias("rank")
     )

@@ -27,14 +27,15 @@ def waste_risk_tiers(demand: DataFrame) -> DataFrame:
     so it is bounded by the number of items, never by lines.
     """
     totals = demand.groupBy("item_id").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
-    q = totals.agg(F.percentile(F.col("total_quantity").cast("double"), F.array(F.lit(0.25), F.lit(0.5))).alias("q"))
-    q = q.select(F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"))
+    q = totals.agg(F.percentile(F.col("total_quantity").cast("double"), F.array(F.lit(0.25), F.lit(0.5)))).scalar()
     tier = (
         F.when(F.col("total_quantity") <= F.col("p25"), F.lit("critical"))
         .when(F.col("total_quantity") <= F.col("p50"), F.lit("moderate"))
         .otherwise(F.lit("healthy"))
     )
-    return totals.crossJoin(F.broadcast(q)).select("item_id", "total_quantity", "p25", "p50", tier.alias("tier"))
+    return totals.withColumn("p25", q[0]).withColumn("p50", q[1]).select(
+        "item_id", "total_quantity", "p25", "p50", tier.alias("tier")
+    )
 
 
 def waste_risk(
@@ -58,17 +59,19 @@ def waste_risk(
         F.sum(F.coalesce("price", F.lit(0.0)).cast("decimal(38,2)")).alias("price_sum"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    price = per_item.join(critical, "item_id", "left_semi").agg(
-        F.try_divide(F.sum("price_sum").cast("double"), F.sum("line_count")).alias("mean_price")
+    mean_price = (
+        per_item.join(critical, "item_id", "left_semi")
+        .agg(F.try_divide(F.sum("price_sum").cast("double"), F.sum("line_count")))
+        .scalar()
     )
     crit_waste = (F.lit(float(critical_rate)) * F.col("crit_units")).cast("bigint")
     mod_waste = (F.lit(float(moderate_rate)) * F.col("mod_units")).cast("bigint")
-    return counts.crossJoin(price).select(
+    return counts.select(
         "critical_items",
         "moderate_items",
         "healthy_items",
         (crit_waste + mod_waste).cast("bigint").alias("waste_units"),
-        (crit_waste * F.coalesce("mean_price", F.lit(0.0))).cast("double").alias("revenue_at_risk"),
+        (crit_waste * F.coalesce(mean_price, F.lit(0.0))).cast("double").alias("revenue_at_risk"),
     )
 
 
@@ -132,8 +135,8 @@ def revenue_impact(lines: DataFrame, avoided: DataFrame, additional_rate: float
         .cast("double")
         .alias("total_revenue_base")
     )
-    p = F.col("revenue_protected")
-    return base.crossJoin(avoided.select("revenue_protected")).select(
+    p = avoided.select("revenue_protected").scalar()
+    return base.select(
         "total_revenue_base",
         p.alias("revenue_protected"),
         (F.lit(float(additional_rate)) * p).alias("potential_additional_revenue"),
@@ -150,7 +153,7 @@ def inventory_alerts(efficiency: DataFrame, stockout: DataFrame) -> DataFrame:
         F.struct(F.lit("Low").alias("priority"), F.col("high_variance_items").alias("item_count"), (F.col("high_variance_items") > 5).alias("raised")),
     )
     return (
-        efficiency.crossJoin(stockout)
+        efficiency.withColumn("high_variance_items", stockout.select("high_variance_items").scalar())
         .select(F.explode(alerts).alias("a"))
         .filter(F.col("a.raised"))
         .select("a.priority", F.col("a.item_count").cast("bigint").alias("item_count"))

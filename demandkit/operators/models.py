@@ -191,8 +191,8 @@ def forecast_metrics(scores: DataFrame, models=ALL_MODELS) -> DataFrame:
         F.col("quantity").cast("double").alias("y"),
         F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("p")) for m in models])).alias("x"),
     ).select("y", "x.model", "x.p")
-    mean_y = scores.agg(F.avg(F.col("quantity").cast("double")).alias("mean_y"))
-    err = long.crossJoin(F.broadcast(mean_y))
+    mean_y = scores.agg(F.avg(F.col("quantity").cast("double"))).scalar()
+    err = long.withColumn("mean_y", mean_y)
     agg = err.groupBy("model").agg(
         F.avg(F.abs(F.col("y") - F.col("p"))).alias("mae"),
         F.avg((F.col("y") - F.col("p")) ** 2).alias("mse"),

@@ -55,35 +55,34 @@ def order_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_facts_from(lines: DataFrame, demand: DataFrame, names: DataFrame) -> DataFrame:
-    """One row of quick facts; every part is a one-row aggregate, left-joined to a single seed row
-    so that missing parts give nulls rather than no row."""
+    """One row of quick facts; each part is a scalar subquery over a one-row (or empty) result,
+    so a missing part gives nulls rather than no row."""
     spark = lines.sparkSession
-    best = rankings.best_sellers(demand, names, 1).select(
-        F.col("item_id").alias("best_seller_id"),
-        F.col("item_name").alias("best_seller_name"),
-        F.col("total_quantity").alias("best_seller_units"),
+    best = (
+        rankings.best_sellers(demand, names, 1)
+        .select(F.struct("item_id", "item_name", "total_quantity"))
+        .scalar()
     )
     volume = lines.agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_units"),
-        F.countDistinct("item_id").cast("bigint").alias("distinct_items"),
-    )
-    days = demand.agg(F.countDistinct("date").cast("bigint").alias("sale_days"))
-    peak_hour = sales.hourly_demand(lines).filter("is_peak").select(F.col("hour").alias("peak_hour"))
-    peak_day = sales.weekday_demand(lines).filter("is_peak").select(F.col("day_name").alias("peak_day"))
-    channel = sales.channel_mix(lines).filter("is_dominant").select(F.col("channel").alias("dominant_channel"))
-    out = spark.range(1).select(F.lit(1).alias("_k"))
-    for part in (best, volume, days, peak_hour, peak_day, channel):
-        out = out.join(F.broadcast(part.withColumn("_k", F.lit(1))), "_k", "left")
-    return out.select(
-        "best_seller_id",
-        "best_seller_name",
-        "best_seller_units",
-        "total_units",
-        "distinct_items",
-        "sale_days",
-        "peak_hour",
-        "peak_day",
-        "dominant_channel",
+        F.struct(
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_units"),
+            F.countDistinct("item_id").cast("bigint").alias("distinct_items"),
+        )
+    ).scalar()
+    days = demand.agg(F.countDistinct("date").cast("bigint")).scalar()
+    peak_hour = sales.hourly_demand(lines).filter("is_peak").select("hour").scalar()
+    peak_day = sales.weekday_demand(lines).filter("is_peak").select("day_name").scalar()
+    channel = sales.channel_mix(lines).filter("is_dominant").select("channel").scalar()
+    return spark.range(1).select(
+        best["item_id"].alias("best_seller_id"),
+        best["item_name"].alias("best_seller_name"),
+        best["total_quantity"].alias("best_seller_units"),
+        volume["total_units"].alias("total_units"),
+        volume["distinct_items"].alias("distinct_items"),
+        days.alias("sale_days"),
+        peak_hour.alias("peak_hour"),
+        peak_day.alias("peak_day"),
+        channel.alias("dominant_channel"),
     )
 
 

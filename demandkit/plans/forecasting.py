@@ -186,10 +186,12 @@ def train_forecaster(spark: SparkSession, folder: str) -> DataFrame:
     metrics = mdl.forecast_metrics(mdl.score(f.model, f.test, f.features))
     save_forecaster(f, metrics, fresh_path(spark, "forecaster"))
     sizes = f.split.agg(
-        F.count_if(~F.col("is_test")).cast("bigint").alias("train_rows"),
-        F.count_if(F.col("is_test")).cast("bigint").alias("test_rows"),
-    )
-    return metrics.crossJoin(F.broadcast(sizes))
+        F.struct(
+            F.count_if(~F.col("is_test")).cast("bigint").alias("train_rows"),
+            F.count_if(F.col("is_test")).cast("bigint").alias("test_rows"),
+        )
+    ).scalar()
+    return metrics.withColumn("train_rows", sizes["train_rows"]).withColumn("test_rows", sizes["test_rows"])
 
 
 # Forecasts and replenishment ------------------------------------------------------------------

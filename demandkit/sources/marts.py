@@ -25,13 +25,11 @@ DOCUMENTS = ("summary", "sales_analytics", "pnl", "kpis")
 BASKETS_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("item_id", T.LongType())])
 
 
-def _document(sections: dict[str, DataFrame]) -> DataFrame:
-    """One row whose columns are the report sections, each an array of that section's rows."""
-    out = None
-    for name, df in sections.items():
-        part = df.agg(F.collect_list(F.struct(*df.columns)).alias(name))
-        out = part if out is None else out.crossJoin(part)
-    return out
+def _document(spark: SparkSession, sections: dict[str, DataFrame]) -> DataFrame:
+    """One row whose columns are the report sections, each an array of that section's rows
+    (every section is a small report: one row per channel, hour, band and so on)."""
+    cols = [df.agg(F.collect_list(F.struct(*df.columns))).scalar().alias(name) for name, df in sections.items()]
+    return spark.range(1).select(*cols)
 
 
 def _sales_sections(lines: DataFrame, raw_columns: set[str]) -> dict[str, DataFrame]:
@@ -94,9 +92,9 @@ def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str) ->
     order_baskets(lines).write.mode("overwrite").parquet(f"{out}/baskets")
     dm.recent_trading_days(demand).write.mode("overwrite").parquet(f"{out}/history")
     dm.demand_summary(demand).coalesce(1).write.mode("overwrite").json(f"{out}/summary")
-    _document(_sales_sections(lines, raw_columns)).coalesce(1).write.mode("overwrite").json(f"{out}/sales_analytics")
-    _document(_pnl_sections(lines)).coalesce(1).write.mode("overwrite").json(f"{out}/pnl")
-    _document(_kpi_sections(lines, demand)).coalesce(1).write.mode("overwrite").json(f"{out}/kpis")
+    _document(spark, _sales_sections(lines, raw_columns)).coalesce(1).write.mode("overwrite").json(f"{out}/sales_analytics")
+    _document(spark, _pnl_sections(lines)).coalesce(1).write.mode("overwrite").json(f"{out}/pnl")
+    _document(spark, _kpi_sections(lines, demand)).coalesce(1).write.mode("overwrite").json(f"{out}/kpis")
 
     counts = None
     for name in DATASETS:
