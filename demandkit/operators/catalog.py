@@ -44,7 +44,8 @@ def with_names(df: DataFrame, names: DataFrame, id_col: str = "item_id", name_co
 
 
 def attach_item_names(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every item with clean lines and its display name."""
+    """Every item with clean lines (or, given daily demand, every item with demand rows — the
+    same set) and its display name."""
     items = lines.select("item_id").distinct()
     return with_names(items, catalog_names(catalog)).select("item_id", "item_name")
 

@@ -56,14 +56,15 @@ def order_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_facts_from(lines: DataFrame, demand: DataFrame, names: DataFrame) -> DataFrame:
     """One row of quick facts; each part is a scalar subquery over a one-row (or empty) result,
-    so a missing part gives nulls rather than no row."""
+    so a missing part gives nulls rather than no row. Units and distinct items come from the
+    daily demand table, whose totals equal those of the clean lines."""
     spark = lines.sparkSession
     best = (
         rankings.best_sellers(demand, names, 1)
         .select(F.struct("item_id", "item_name", "total_quantity"))
         .scalar()
     )
-    volume = lines.agg(
+    volume = demand.agg(
         F.struct(
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_units"),
             F.countDistinct("item_id").cast("bigint").alias("distinct_items"),

@@ -31,7 +31,9 @@ def _inputs(spark: SparkSession, folder: str):
     names = cat.catalog_names(catalog)
     sellers = rankings.best_sellers(demand, names, BUNDLE_SELLERS)
     slow = rankings.slow_movers(demand, names, SLOW_MOVER_CANDIDATES, 1.0)
-    item_names = cat.attach_item_names(lines, catalog)
+    # Items with demand rows are exactly the items with clean lines; deriving them from the
+    # demand table reuses its aggregation instead of scanning the lines again.
+    item_names = cat.attach_item_names(demand, catalog)
     cands = bk.clearance_candidates(common.watchlist(spark, folder), slow, sellers, item_names)
     return lines, sellers, cands
 

@@ -31,6 +31,7 @@ class Forecaster:
     features: list[str]
     scale: list[tuple[str, float, float]]
     split: DataFrame
+    split_path: str = ""
 
     @property
     def train(self) -> DataFrame:
@@ -47,10 +48,14 @@ _LOCK = threading.Lock()
 
 def split_matrix(spark: SparkSession, folder: str, test_share: float = mdl.TEST_SHARE, seed: int = mdl.SEED) -> DataFrame:
     """The model matrix with ``is_test``, written to the work folder and read back."""
+    return spark.read.parquet(_write_split(spark, folder, test_share, seed))
+
+
+def _write_split(spark: SparkSession, folder: str, test_share: float, seed: int) -> str:
     matrix = ft.model_matrix(common.demand(spark, folder), common.catalog(spark, folder))
     path = fresh_path(spark, "model-matrix")
     mdl.train_test_split(matrix, test_share, seed).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return path
 
 
 def selected_features(scores: DataFrame) -> list[str]:
@@ -71,12 +76,13 @@ def fit(
     with _LOCK:
         if key in _TRAINED:
             return _TRAINED[key]
-        split = split_matrix(spark, folder, test_share, seed)
+        split_path = _write_split(spark, folder, test_share, seed)
+        split = spark.read.parquet(split_path)
         train = split.filter(~F.col("is_test"))
         features = selected_features(mdl.feature_scores(train, k))
         scale = [(r["feature"], r["mean"], r["std"]) for r in mdl.scale_parameters(train, features).collect()]
         model = mdl.fit_forecaster(train, features, scale, forest, boost, seed)
-        trained = Forecaster(model, features, scale, split)
+        trained = Forecaster(model, features, scale, split, split_path)
         _TRAINED[key] = trained
         return trained
 
@@ -175,7 +181,7 @@ def save_load_models(spark: SparkSession, folder: str) -> DataFrame:
     save_forecaster(f, mdl.forecast_metrics(mdl.score(f.model, f.test, f.features)), path)
     other = spark.newSession()
     model, features = load_forecaster(other, path)
-    test = other.read.parquet(*f.split.inputFiles()).filter(F.col("is_test"))
+    test = other.read.parquet(f.split_path).filter(F.col("is_test"))
     return mdl.score(model, test, features)
 
 
@@ -220,14 +226,25 @@ def reorder_points(spark: SparkSession, folder: str, lead_time_days: int = 3) ->
     return rp.reorder_points(demand_forecast(spark, folder, "daily"), lead_time_days)
 
 
-def prep_suggestions(spark: SparkSession, folder: str, n: int = 20, safety_factor: float = 1.2) -> DataFrame:
-    sellers = rankings.best_sellers(common.demand(spark, folder), common.names(spark, folder), n)
-    return rp.prep_suggestions(sellers, demand_forecast(spark, folder, "daily"), safety_factor)
+def prep_suggestions(
+    spark: SparkSession, folder: str, n: int = 20, safety_factor: float = 1.2, place_id: int | None = None
+) -> DataFrame:
+    """Preparation quantities for the top-n sellers; with ``place_id``, ranking and forecast use
+    that store's demand only."""
+    if place_id is None:
+        demand = common.demand(spark, folder)
+        daily = demand_forecast(spark, folder, "daily")
+    else:
+        demand = common.demand_by_place(spark, folder).filter(F.col("place_id") == F.lit(place_id)).drop("place_id")
+        f = fit(spark, folder)
+        comp = rp.forecast_components(demand, common.catalog(spark, folder), f.model, f.features)
+        daily = rp.demand_forecast(comp, "daily")
+    sellers = rankings.best_sellers(demand, common.names(spark, folder), n)
+    return rp.prep_suggestions(sellers, daily, safety_factor)
 
 
 def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    lines = common.clean_lines(spark, folder)
-    names = cat.attach_item_names(lines, common.catalog(spark, folder))
+    names = cat.attach_item_names(common.demand(spark, folder), common.catalog(spark, folder))
     return rp.item_recommendations(_components(spark, folder), names)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from demandkit.functions.parsing import parse_order_time
 from demandkit.sources.tables import RAW_TEXT_COLUMNS
 
 USED_COLUMNS = ("order_id",) + RAW_TEXT_COLUMNS
@@ -85,6 +86,15 @@ def shard_order_lines(lines: DataFrame, out_path: str, parts: int = 10, fmt: str
     )
 
 
+def read_csv_table(spark: SparkSession, path: str, parse_dates: list[str] | None = None) -> DataFrame:
+    """Read any headed CSV with inferred column types; the named columns are parsed as order
+    times (epoch seconds, day-first or ISO text) into ``timestamp_ntz``."""
+    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    for c in parse_dates or []:
+        df = df.withColumn(c, parse_order_time(F.col(c).cast("string")))
+    return df
+
+
 def dataset_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed Spark write (its ``_SUCCESS`` marker)."""
     try:

@@ -122,3 +122,12 @@ def test_upsert_is_idempotent(spark):
     assert demand_table.upsert_daily_demand(table, batch, "b1") is True
     assert demand_table.upsert_daily_demand(table, batch, "b1") is False
     assert _rows(demand_table.read_demand_table(spark, table)) == _rows(daily_demand(clean_order_lines(lines)))
+
+
+def test_read_csv_table_parses_named_time_columns(spark):
+    base = _scratch()
+    lines = _sample(spark).select("order_id", "created_order", "quantity")
+    lines.write.options(**exports.CSV_OPTIONS).csv(f"{base}/t")
+    df = exports.read_csv_table(spark, f"{base}/t", ["created_order"])
+    assert dict(df.dtypes)["created_order"] == "timestamp_ntz" and dict(df.dtypes)["order_id"] in ("int", "bigint")
+    assert df.filter(F.col("created_order").isNull()).count() == 0
