@@ -227,18 +227,25 @@ def reorder_points(spark: SparkSession, folder: str, lead_time_days: int = 3) ->
 
 
 def prep_suggestions(
-    spark: SparkSession, folder: str, n: int = 20, safety_factor: float = 1.2, place_id: int | None = None
+    spark: SparkSession,
+    folder: str,
+    n: int = 20,
+    safety_factor: float = 1.2,
+    place_id: int | None = None,
+    use_models: bool = True,
 ) -> DataFrame:
     """Preparation quantities for the top-n sellers; with ``place_id``, ranking and forecast use
-    that store's demand only."""
+    that store's demand only. Without models the daily forecast is the moving average."""
     if place_id is None:
         demand = common.demand(spark, folder)
-        daily = demand_forecast(spark, folder, "daily")
     else:
         demand = common.demand_by_place(spark, folder).filter(F.col("place_id") == F.lit(place_id)).drop("place_id")
+    model = features = None
+    if use_models:
         f = fit(spark, folder)
-        comp = rp.forecast_components(demand, common.catalog(spark, folder), f.model, f.features)
-        daily = rp.demand_forecast(comp, "daily")
+        model, features = f.model, f.features
+    comp = rp.forecast_components(demand, common.catalog(spark, folder), model, features)
+    daily = rp.demand_forecast(comp, "daily")
     sellers = rankings.best_sellers(demand, common.names(spark, folder), n)
     return rp.prep_suggestions(sellers, daily, safety_factor)
 
