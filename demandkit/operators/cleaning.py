@@ -99,8 +99,9 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     result follows :data:`CLEAN_LINES_SCHEMA`; only map-side work, no shuffle.
     """
     typed = _typed_lines(raw)
+    # Cheap tests first: rows that are not closed or have no item id skip the time parsing.
     kept = typed.filter(
-        F.col("order_date").isNotNull() & F.col("_closed") & F.col("item_id").isNotNull()
+        F.col("_closed") & F.col("item_id").isNotNull() & F.col("order_date").isNotNull()
     )
     return kept.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_LINES_SCHEMA.fields])
 

@@ -134,3 +134,13 @@ def test_frequent_pairs_pruning_is_lossless(spark):
     full = {(r.item_id_a, r.item_id_b): r.orders_together for r in bk.copurchase_counts(baskets).collect() if r.orders_together >= 2}
     assert {(r.item_id_a, r.item_id_b): r.orders_together for r in top} == full
     assert top[0].item_name_a == "1"
+
+
+def test_store_forecast_uses_store_rows_only(spark):
+    rows = [("2024-01-01", 1, 10), ("2024-01-02", 1, 20)]
+    by_place = spark.createDataFrame(
+        [(d, i, p, q) for (d, i, q) in rows for p in (1,)] + [("2024-01-03", 1, 2, 99)],
+        "date string, item_id long, place_id long, quantity long",
+    ).withColumn("date", F.col("date").cast("date"))
+    ma = {(r.item_id, r.place_id): r.daily for r in moving_average_forecast(by_place, ("item_id", "place_id")).collect()}
+    assert ma == {(1, 1): 15.0, (1, 2): 99.0}

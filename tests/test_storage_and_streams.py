@@ -131,3 +131,16 @@ def test_read_csv_table_parses_named_time_columns(spark):
     df = exports.read_csv_table(spark, f"{base}/t", ["created_order"])
     assert dict(df.dtypes)["created_order"] == "timestamp_ntz" and dict(df.dtypes)["order_id"] in ("int", "bigint")
     assert df.filter(F.col("created_order").isNull()).count() == 0
+
+
+def test_marts_skip_sections_without_their_column_and_fallback_needs_both(spark):
+    lines = _sample(spark)
+    cat = catalog(spark, [("100", "A", 3)])
+    base = _scratch()
+    marts.publish_marts(lines.drop("total_amount"), cat, f"{base}/m").collect()
+    doc = spark.read.json(f"{base}/m/sales_analytics")
+    assert "revenue" not in doc.columns and "orders" in doc.columns
+    # With only the demand dataset present, both demand and catalog come from the raw tables.
+    daily_demand(clean_order_lines(lines)).write.parquet(f"{base}/only_demand/daily_demand")
+    demand, typed_catalog, _ = marts.read_marts(spark, f"{base}/only_demand", lines, cat)
+    assert _rows(demand) == _rows(daily_demand(clean_order_lines(lines))) and typed_catalog.count() == 1
