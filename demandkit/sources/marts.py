@@ -77,8 +77,50 @@ def _kpi_sections(lines: DataFrame, demand: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str) -> DataFrame:
-    """Replace the eight datasets under ``out_dir``; returns (dataset, row_count) per dataset."""
+TABLE_FORMATS = ("parquet", "csv", "json")
+
+
+def _write(df: DataFrame, path: str, fmt: str) -> None:
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", "true").option("escape", '"').csv(path)
+    elif fmt == "json":
+        writer.json(path)
+    else:
+        writer.parquet(path)
+
+
+def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    if fmt == "csv":
+        return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
+    if fmt == "json":
+        return spark.read.schema(schema).json(path)
+    return spark.read.parquet(path)
+
+
+DEMAND_SCHEMA = T.StructType(
+    [T.StructField("date", T.DateType()), T.StructField("item_id", T.LongType()), T.StructField("quantity", T.LongType())]
+)
+CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("item_id", T.LongType()),
+        T.StructField("item_name", T.StringType()),
+        T.StructField("order_count", T.LongType()),
+    ]
+)
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField("date", T.DateType()), T.StructField("quantity", T.LongType()), T.StructField("rank", T.IntegerType())]
+)
+
+
+def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str, table_format: str = "parquet") -> DataFrame:
+    """Replace the eight datasets under ``out_dir``; returns (dataset, row_count) per dataset.
+
+    Daily demand, catalog, baskets and history are written as ``table_format`` (Parquet, CSV or
+    JSON); the summary and the three reports are JSON documents.
+    """
+    if table_format not in TABLE_FORMATS:
+        raise ValueError(f"table_format must be one of {TABLE_FORMATS}")
     spark = raw_lines.sparkSession
     out = out_dir.rstrip("/")
     raw_columns = set(raw_lines.columns)
@@ -86,42 +128,53 @@ def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str) ->
     clean_order_lines(raw_lines).write.mode("overwrite").parquet(clean_path)
     lines = spark.read.parquet(clean_path)
 
-    dm.daily_demand(lines).write.mode("overwrite").parquet(f"{out}/daily_demand")
-    demand = spark.read.parquet(f"{out}/daily_demand")
-    type_item_catalog(raw_catalog).write.mode("overwrite").parquet(f"{out}/item_catalog")
-    order_baskets(lines).write.mode("overwrite").parquet(f"{out}/baskets")
-    dm.recent_trading_days(demand).write.mode("overwrite").parquet(f"{out}/history")
+    fmt = table_format
+    _write(dm.daily_demand(lines), f"{out}/daily_demand", fmt)
+    demand = _read(spark, f"{out}/daily_demand", fmt, DEMAND_SCHEMA)
+    _write(type_item_catalog(raw_catalog), f"{out}/item_catalog", fmt)
+    _write(order_baskets(lines), f"{out}/baskets", fmt)
+    _write(dm.recent_trading_days(demand), f"{out}/history", fmt)
     dm.demand_summary(demand).coalesce(1).write.mode("overwrite").json(f"{out}/summary")
     _document(spark, _sales_sections(lines, raw_columns)).coalesce(1).write.mode("overwrite").json(f"{out}/sales_analytics")
     _document(spark, _pnl_sections(lines)).coalesce(1).write.mode("overwrite").json(f"{out}/pnl")
     _document(spark, _kpi_sections(lines, demand)).coalesce(1).write.mode("overwrite").json(f"{out}/kpis")
 
+    schemas = {"daily_demand": DEMAND_SCHEMA, "item_catalog": CATALOG_SCHEMA, "baskets": BASKETS_SCHEMA, "history": HISTORY_SCHEMA}
     counts = None
     for name in DATASETS:
-        reader = spark.read.json if name in DOCUMENTS else spark.read.parquet
-        c = reader(f"{out}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        if name in DOCUMENTS:
+            stored = spark.read.json(f"{out}/{name}")
+        else:
+            stored = _read(spark, f"{out}/{name}", fmt, schemas[name])
+        c = stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         c = c.select(F.lit(name).alias("dataset"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
 
-def read_baskets(spark: SparkSession, marts_dir: str) -> DataFrame:
+def read_baskets(spark: SparkSession, marts_dir: str, table_format: str = "parquet") -> DataFrame:
     """Published baskets, or an empty (order_id, item_id) table when none were published."""
     path = f"{marts_dir.rstrip('/')}/baskets"
     if dataset_exists(spark, path):
-        return spark.read.parquet(path)
+        return _read(spark, path, table_format, BASKETS_SCHEMA)
     return spark.createDataFrame([], BASKETS_SCHEMA)
 
 
-def read_marts(spark: SparkSession, marts_dir: str, raw_lines: DataFrame, raw_catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_marts(
+    spark: SparkSession, marts_dir: str, raw_lines: DataFrame, raw_catalog: DataFrame, table_format: str = "parquet"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(daily demand, typed catalog, baskets): published copies when demand and catalog both
     exist, otherwise both derived from the raw tables."""
     base = marts_dir.rstrip("/")
     demand_path, catalog_path = f"{base}/daily_demand", f"{base}/item_catalog"
     if dataset_exists(spark, demand_path) and dataset_exists(spark, catalog_path):
         try:
-            return spark.read.parquet(demand_path), spark.read.parquet(catalog_path), read_baskets(spark, base)
+            return (
+                _read(spark, demand_path, table_format, DEMAND_SCHEMA),
+                _read(spark, catalog_path, table_format, CATALOG_SCHEMA),
+                read_baskets(spark, base, table_format),
+            )
         except AnalysisException:
             pass
     lines = clean_order_lines(raw_lines)
-    return dm.daily_demand(lines), type_item_catalog(raw_catalog), read_baskets(spark, base)
+    return dm.daily_demand(lines), type_item_catalog(raw_catalog), read_baskets(spark, base, table_format)

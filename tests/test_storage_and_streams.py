@@ -144,3 +144,17 @@ def test_marts_skip_sections_without_their_column_and_fallback_needs_both(spark)
     daily_demand(clean_order_lines(lines)).write.parquet(f"{base}/only_demand/daily_demand")
     demand, typed_catalog, _ = marts.read_marts(spark, f"{base}/only_demand", lines, cat)
     assert _rows(demand) == _rows(daily_demand(clean_order_lines(lines))) and typed_catalog.count() == 1
+
+
+def test_marts_as_csv_round_trip(spark):
+    lines = _sample(spark)
+    cat = catalog(spark, [("100", "A", 3)])
+    base = _scratch()
+    written = {r.dataset: r.row_count for r in marts.publish_marts(lines, cat, f"{base}/m", "csv").collect()}
+    demand, typed_catalog, baskets = marts.read_marts(spark, f"{base}/m", lines, cat, "csv")
+    assert _rows(demand) == _rows(daily_demand(clean_order_lines(lines)))
+    assert written["baskets"] == baskets.count() and typed_catalog.count() == 1
+    lines.filter("id_item < 10").write.options(**exports.CSV_OPTIONS).csv(f"{base}/part-a")
+    lines.filter("id_item >= 10").write.options(**exports.CSV_OPTIONS).csv(f"{base}/part-b")
+    first = exports.read_order_lines(spark, [f"{base}/part-b", f"{base}/part-a"], "csv", max_parts=1)
+    assert first.count() == 10
