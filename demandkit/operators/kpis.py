@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.operators.cleaning import CLEAN_LINES_SQL
 from demandkit.operators.demand import DAILY_DEMAND_SQL
 
 CRITICAL_WASTE_RATE = 0.30
@@ -190,3 +191,39 @@ SELECT total_items, healthy_items,
   CASE WHEN total_items > 0 THEN (critical_count + moderate_count) / total_items * 100.0 ELSE 0.0 END AS at_risk_pct
 FROM t
 """
+
+_CLEAN = f"({CLEAN_LINES_SQL}) c"
+
+WASTE_RISK_SQL = f"""
+WITH t AS ({WASTE_RISK_TIERS_SQL}),
+agg AS (SELECT CAST(COUNT(*) FILTER (WHERE tier = 'critical') AS BIGINT) AS critical_items,
+          CAST(COUNT(*) FILTER (WHERE tier = 'moderate') AS BIGINT) AS moderate_items,
+          CAST(COUNT(*) FILTER (WHERE tier = 'healthy') AS BIGINT) AS healthy_items,
+          CAST(trunc(0.30 * COALESCE(SUM(total_quantity) FILTER (WHERE tier = 'critical'), 0)) AS BIGINT) AS crit_waste,
+          CAST(trunc(0.15 * COALESCE(SUM(total_quantity) FILTER (WHERE tier = 'moderate'), 0)) AS BIGINT) AS mod_waste
+        FROM t),
+price AS (SELECT CAST(SUM(CAST(COALESCE(price, 0) AS DECIMAL(38,2))) AS DOUBLE) / COUNT(*) AS mean_price
+          FROM {_CLEAN} WHERE item_id IN (SELECT item_id FROM t WHERE tier = 'critical'))
+SELECT critical_items, moderate_items, healthy_items, crit_waste + mod_waste AS waste_units,
+  crit_waste * COALESCE((SELECT mean_price FROM price), 0.0) AS revenue_at_risk
+FROM agg
+"""
+
+WASTE_AVOIDED_SQL = f"""
+SELECT CAST(trunc(0.60 * waste_units) AS BIGINT) AS units_saved, 0.60 * revenue_at_risk AS revenue_protected FROM ({WASTE_RISK_SQL}) w
+"""
+
+REVENUE_IMPACT_SQL = f"""
+WITH b AS (SELECT CAST(COALESCE(SUM(CAST(COALESCE(price, 0) AS DECIMAL(20,2)) * quantity), 0) AS DOUBLE) AS total_revenue_base FROM {_CLEAN}),
+a AS ({WASTE_AVOIDED_SQL})
+SELECT total_revenue_base, revenue_protected, 0.3 * revenue_protected AS potential_additional_revenue,
+  revenue_protected / greatest(total_revenue_base, 1.0) * 100.0 AS protected_pct
+FROM b, a
+"""
+
+INVENTORY_ALERTS_SQL = f"""
+WITH e AS ({INVENTORY_EFFICIENCY_SQL}), s AS ({STOCKOUT_RISK_SQL})
+SELECT 'High' AS priority, critical_count AS item_count FROM e WHERE critical_count > 10
+UNION ALL SELECT 'Medium', moderate_count FROM e WHERE moderate_count > 20
+UNION ALL SELECT 'Low', high_variance_items FROM s WHERE high_variance_items > 5
+"""

@@ -272,3 +272,18 @@ SELECT item_id, title, margin_pct,
        WHEN margin_pct < 48 THEN 'good' ELSE 'excellent' END AS band
 FROM ({ITEM_PNL_SQL}) i
 """
+
+PRICING_ALERTS_SQL = f"""
+WITH d AS ({MARGIN_DISTRIBUTION_SQL}),
+c AS (SELECT COALESCE(SUM(item_count) FILTER (WHERE band = 'Negative'), 0) AS neg,
+        COALESCE(SUM(item_count) FILTER (WHERE band = '0-10%'), 0) AS b0,
+        COALESCE(SUM(item_count) FILTER (WHERE band = '10-20%'), 0) AS b10,
+        COALESCE(SUM(item_count) FILTER (WHERE band = '30-50%'), 0) AS b30,
+        COALESCE(SUM(item_count) FILTER (WHERE band = '50%+'), 0) AS b50 FROM d),
+a AS (SELECT 'High' AS level, neg AS item_count, neg > 0 AS raised, * FROM c
+      UNION ALL SELECT 'Medium', b0, b0 > 10, * FROM c
+      UNION ALL SELECT 'Opportunity', b50, b50 > 0, * FROM c)
+SELECT level, CAST(item_count AS BIGINT) AS item_count, CAST(neg AS BIGINT) AS loss_items,
+  CAST(b0 + b10 AS BIGINT) AS low_margin_items, CAST(b30 + b50 AS BIGINT) AS high_margin_items
+FROM a WHERE raised
+"""

@@ -145,3 +145,17 @@ WITH best AS (
 SELECT CAST(row_number() OVER (ORDER BY order_count DESC, item_id) AS INTEGER) AS rank, item_id, item_name, order_count
 FROM best QUALIFY rank <= 50
 """
+
+BEST_SELLER_SHARE_SQL = f"""
+WITH b AS ({BEST_SELLERS_SQL})
+SELECT rank, item_id, total_quantity,
+  CASE WHEN SUM(total_quantity) OVER () > 0 THEN total_quantity / SUM(total_quantity) OVER () * 100.0 ELSE 0.0 END AS share_pct
+FROM b
+"""
+
+SLOW_MOVER_SEVERITY_SQL = f"""
+WITH s AS (SELECT rank, item_id, avg_daily_demand,
+             CASE WHEN avg_daily_demand < 0.1 THEN 'Critical' WHEN avg_daily_demand < 0.5 THEN 'Slow' ELSE 'Moderate' END AS severity
+           FROM ({SLOW_MOVERS_SQL}) m)
+SELECT *, CAST(COUNT(*) FILTER (WHERE severity = 'Critical') OVER () AS BIGINT) AS critical_count FROM s
+"""
