@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandkit.operators.catalog import ATTACH_ITEM_NAMES_SQL, ITEM_NAMES_SQL
 from demandkit.operators.cleaning import ORDER_BASKETS_SQL
+from demandkit.operators.rankings import best_sellers_sql, slow_movers_sql
 
 # Surprise-bag sizes: (name, initial, fewest items, most items, price, variety).
 BAG_SIZES = (
@@ -251,3 +253,84 @@ SELECT a.item_id AS item_id_a, c.item_id AS item_id_b, CAST(COUNT(*) AS BIGINT)
 FROM b a JOIN b c ON a.order_id = c.order_id AND a.item_id < c.item_id
 GROUP BY 1, 2
 """
+
+FREQUENT_PAIRS_SQL = f"""
+WITH p AS ({COPURCHASE_COUNTS_SQL}), n AS ({ITEM_NAMES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY orders_together DESC, item_id_a, item_id_b) AS INTEGER) AS rank,
+  item_id_a, COALESCE(na.item_name, CAST(item_id_a AS VARCHAR)) AS item_name_a,
+  item_id_b, COALESCE(nb.item_name, CAST(item_id_b AS VARCHAR)) AS item_name_b, orders_together
+FROM p LEFT JOIN n na ON na.item_id = p.item_id_a LEFT JOIN n nb ON nb.item_id = p.item_id_b
+WHERE orders_together >= 50
+QUALIFY rank <= 10
+"""
+
+CLEARANCE_CANDIDATES_SQL = f"""
+WITH names AS ({ATTACH_ITEM_NAMES_SQL}),
+sellers AS ({best_sellers_sql(10)}),
+slow AS ({slow_movers_sql(20)}),
+cands AS (
+  SELECT DISTINCT ON (list_id, position) CAST(list_id AS BIGINT) AS list_id, CAST(position AS INTEGER) AS position,
+    CAST(item_id AS BIGINT) AS item_id, 'near_expiry' AS reason FROM expiry_watchlist
+  UNION ALL SELECT CAST(NULL AS BIGINT), rank, item_id, 'slow_moving' FROM slow)
+SELECT c.list_id, c.position, c.item_id, COALESCE(n.item_name, CAST(c.item_id AS VARCHAR)) AS item_name, c.reason,
+  c.item_id NOT IN (SELECT item_id FROM sellers) AS in_bundle_pool
+FROM cands c LEFT JOIN names n USING (item_id)
+"""
+
+SMART_BUNDLES_SQL = f"""
+WITH pool AS (SELECT * FROM ({CLEARANCE_CANDIDATES_SQL}) c WHERE in_bundle_pool),
+sellers AS ({best_sellers_sql(10)}),
+b AS ({ORDER_BASKETS_SQL}),
+co AS (SELECT c.item_id AS clear_item_id, s.item_id AS seller_item_id, COUNT(*) AS copurchase
+       FROM b c JOIN b s ON c.order_id = s.order_id AND c.item_id <> s.item_id
+       WHERE c.item_id IN (SELECT item_id FROM pool) AND s.item_id IN (SELECT item_id FROM sellers) GROUP BY 1, 2),
+scored AS (
+  SELECT p.list_id, p.position, p.item_id AS clear_item_id, p.reason, s.item_id AS seller_item_id,
+    s.total_quantity AS seller_total, s.rank AS seller_rank, CAST(COALESCE(co.copurchase, 0) AS BIGINT) AS copurchase,
+    CAST(COALESCE(co.copurchase, 0) AS DOUBLE) * 10.0 + CAST(s.total_quantity AS DOUBLE) / 100.0 AS score
+  FROM pool p CROSS JOIN sellers s
+  LEFT JOIN co ON co.clear_item_id = p.item_id AND co.seller_item_id = s.item_id),
+best AS (SELECT *, row_number() OVER (PARTITION BY list_id, position ORDER BY score DESC, seller_rank) AS pick FROM scored
+         QUALIFY pick <= 3)
+SELECT list_id, printf('B%03d', row_number() OVER (PARTITION BY list_id ORDER BY position, pick)) AS bundle_id, position,
+  clear_item_id, seller_item_id, seller_total, copurchase, round_even(score, 2) AS pairing_score,
+  {int(round(BUNDLE_DISCOUNT * 100))} AS discount_pct, reason
+FROM best
+"""
+
+BUNDLE_STRENGTH_SQL = f"""
+SELECT list_id, bundle_id,
+  CASE WHEN copurchase > 10 THEN 'Strong' WHEN copurchase > 0 THEN 'Good' ELSE 'Strategic' END AS strength,
+  CASE WHEN reason = 'near_expiry' THEN 'clear_with_discount' ELSE 'boost_slow_seller' END AS action,
+  CAST(row_number() OVER (PARTITION BY list_id ORDER BY pairing_score DESC, bundle_id) AS INTEGER) AS display_order
+FROM ({SMART_BUNDLES_SQL}) s
+"""
+
+_SIZES_VALUES = ", ".join(
+    f"({i}, '{name}', '{initial}', {lo}, {hi}, {price!r}, '{variety}')"
+    for i, (name, initial, lo, hi, price, variety) in enumerate(BAG_SIZES, start=1)
+)
+
+SURPRISE_BAG_PLAN_SQL = f"""
+WITH pool AS (SELECT list_id, COUNT(*) AS pool_size FROM ({CLEARANCE_CANDIDATES_SQL}) c GROUP BY list_id),
+sizes AS (SELECT * FROM (VALUES {_SIZES_VALUES}) t(size_order, size, initial, min_items, max_items, fixed_price, variety)),
+k AS (SELECT p.list_id, p.pool_size, s.* FROM pool p JOIN sizes s ON p.pool_size >= s.min_items)
+SELECT list_id, printf('SB-%s%02d', initial, row_number() OVER (PARTITION BY list_id ORDER BY size_order)) AS bag_id, size,
+  CAST(min_items AS INTEGER) AS min_items, CAST(max_items AS INTEGER) AS max_items, CAST(fixed_price AS DOUBLE) AS fixed_price,
+  CAST(pool_size // ((min_items + max_items) // 2) AS BIGINT) AS bags_available, variety,
+  {int(round(BAG_DISCOUNT * 100))} AS discount_pct
+FROM k
+"""
+
+SURPRISE_BAG_CONTENTS_SQL = f"""
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY list_id ORDER BY position) AS slot FROM ({CLEARANCE_CANDIDATES_SQL}) x),
+p AS ({SURPRISE_BAG_PLAN_SQL})
+SELECT c.list_id, p.bag_id, CAST(c.slot AS INTEGER) AS slot, c.item_id, c.item_name
+FROM c JOIN p ON c.list_id IS NOT DISTINCT FROM p.list_id AND c.slot <= p.max_items
+"""
+
+CLEARANCE_SUMMARY_SQL = f"""
+SELECT list_id, CAST(COUNT(*) AS BIGINT) AS pool_size, CAST(COUNT(*) AS BIGINT) AS items_saved,
+  CASE WHEN list_id IS NULL THEN 'slow_moving' ELSE 'near_expiry' END AS reason, COUNT(*) >= {MIN_POOL_FOR_BAGS} AS recommend_bags
+FROM ({CLEARANCE_CANDIDATES_SQL}) c GROUP BY list_id
+"""

@@ -113,23 +113,30 @@ SELECT item_id, CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(COUNT(*) A
 FROM ({DAILY_DEMAND_SQL}) d GROUP BY item_id
 """
 
-BEST_SELLERS_SQL = f"""
+def best_sellers_sql(n: int) -> str:
+    return f"""
 SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC, item_id) AS INTEGER) AS rank, t.item_id,
   COALESCE(n.item_name, CAST(t.item_id AS VARCHAR)) AS item_name, total_quantity, 'best_seller' AS status
 FROM ({_TOTALS}) t LEFT JOIN ({ITEM_NAMES_SQL}) n USING (item_id)
-QUALIFY rank <= 20
+QUALIFY rank <= {int(n)}
 """
 
-SLOW_MOVERS_SQL = f"""
+
+def slow_movers_sql(n: int, max_daily_avg: float = 1.0) -> str:
+    return f"""
 WITH v AS (SELECT *, CAST(total_quantity AS DOUBLE) / (date_diff('day', first_date, last_date) + 1) AS velocity FROM ({_TOTALS}) t)
 SELECT CAST(row_number() OVER (ORDER BY velocity, item_id) AS INTEGER) AS rank, v.item_id,
   COALESCE(n.item_name, CAST(v.item_id AS VARCHAR)) AS item_name, total_quantity, sale_days,
   round_even(velocity, 3) AS avg_daily_demand, 'slow_moving' AS status
 FROM v LEFT JOIN ({ITEM_NAMES_SQL}) n USING (item_id)
-WHERE velocity <= 1.0
-QUALIFY rank <= 50
+WHERE velocity <= {float(max_daily_avg)!r}
+QUALIFY rank <= {int(n)}
 """
 
+
+BEST_SELLERS_SQL = best_sellers_sql(20)
+SLOW_MOVERS_SQL = slow_movers_sql(50)
+
 LOWEST_VOLUME_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY total_quantity, item_id) AS INTEGER) AS rank, t.item_id,
   COALESCE(n.item_name, CAST(t.item_id AS VARCHAR)) AS item_name, total_quantity, sale_days
