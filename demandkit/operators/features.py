@@ -152,3 +152,40 @@ SELECT d.date, d.item_id, d.quantity, CAST(isodow(d.date) - 1 AS INTEGER) AS day
   CAST(COALESCE(oc.order_count, 0) AS DOUBLE) AS order_count
 FROM ({DAILY_DEMAND_SQL}) d LEFT JOIN oc USING (item_id)
 """
+
+_ORDER_COUNTS_SQL = f"""
+SELECT item_id, MAX(order_count) AS order_count FROM ({ITEM_CATALOG_SQL}) c
+WHERE item_id IS NOT NULL AND order_count IS NOT NULL GROUP BY 1
+"""
+
+MODEL_MATRIX_SQL = f"""
+WITH f AS (
+  SELECT date, item_id, quantity,
+    CAST(isodow(date) - 1 AS DOUBLE) AS day_of_week, CAST(month(date) AS DOUBLE) AS month,
+    CASE WHEN isodow(date) >= 6 THEN 1.0 ELSE 0.0 END AS is_weekend, CAST(day(date) AS DOUBLE) AS day_of_month,
+    {', '.join(f'CAST(lag(quantity, {k}) {_W} AS DOUBLE) AS lag_{k}' for k in LAGS)},
+    AVG(CAST(quantity AS DOUBLE)) OVER (PARTITION BY item_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS rolling_mean_7,
+    COALESCE(stddev_samp(CAST(quantity AS DOUBLE)) OVER (PARTITION BY item_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), 0.0)
+      AS rolling_std_7
+  FROM ({DAILY_DEMAND_SQL}) d)
+SELECT f.date, f.item_id, f.quantity, day_of_week, month, is_weekend, day_of_month,
+  CAST(COALESCE(oc.order_count, 0) AS DOUBLE) AS order_count,
+  {', '.join(f'lag_{k}' for k in LAGS)}, rolling_mean_7, rolling_std_7
+FROM f LEFT JOIN ({_ORDER_COUNTS_SQL}) oc USING (item_id)
+WHERE {' AND '.join(f'lag_{k} IS NOT NULL' for k in LAGS)} AND rolling_mean_7 IS NOT NULL
+"""
+
+NEXT_DAY_FEATURES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY date DESC) AS rn FROM ({DAILY_DEMAND_SQL}) d),
+g AS (
+  SELECT item_id, CAST(MAX(date) + 1 AS DATE) AS target_date,
+    {', '.join(f'COALESCE(MAX(CASE WHEN rn = {k} THEN CAST(quantity AS DOUBLE) END), 0.0) AS lag_{k}' for k in LAGS)},
+    AVG(CASE WHEN rn <= 7 THEN CAST(quantity AS DOUBLE) END) AS rolling_mean_7,
+    COALESCE(stddev_samp(CASE WHEN rn <= 7 THEN CAST(quantity AS DOUBLE) END), 0.0) AS rolling_std_7
+  FROM r WHERE rn <= 14 GROUP BY item_id)
+SELECT g.item_id, target_date, CAST(isodow(target_date) - 1 AS DOUBLE) AS day_of_week, CAST(month(target_date) AS DOUBLE) AS month,
+  CASE WHEN isodow(target_date) >= 6 THEN 1.0 ELSE 0.0 END AS is_weekend, CAST(day(target_date) AS DOUBLE) AS day_of_month,
+  CAST(COALESCE(oc.order_count, 0) AS DOUBLE) AS order_count,
+  {', '.join(f'lag_{k}' for k in LAGS)}, rolling_mean_7, rolling_std_7
+FROM g LEFT JOIN ({_ORDER_COUNTS_SQL}) oc USING (item_id)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.functions.text import money_text
+from demandkit.functions.text import money_text, money_text_sql
 from demandkit.operators import kpis, pnl, rankings, sales
 from demandkit.operators import demand as dm
 from demandkit.operators.trends import week_over_week
@@ -142,6 +142,13 @@ def performance_bands(spark: SparkSession, folder: str) -> DataFrame:
     return pnl.performance_bands(_item_pnl(spark, folder), 35, 42, 48)
 
 
+FORMAT_MONEY_COLUMNS_SQL = f"""
+SELECT item_id, title, {money_text_sql('revenue')} AS revenue_text, {money_text_sql('cost')} AS cost_text,
+  {money_text_sql('profit')} AS profit_text
+FROM ({pnl.ITEM_PNL_SQL}) i
+"""
+
+
 def format_money_columns(spark: SparkSession, folder: str, currency: str = "DKK") -> DataFrame:
     ip = _item_pnl(spark, folder)
     return ip.select(
