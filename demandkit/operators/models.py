@@ -36,6 +36,9 @@ class BoostParams:
     rounds: int = 100
     max_depth: int = 8
     learning_rate: float = 0.1
+    # Fewest training rows per leaf: the usual gradient-boosting default of 20, which keeps deep
+    # trees from fitting single noisy days.
+    min_rows_per_leaf: int = 20
 
 
 def train_test_split(matrix: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -151,6 +154,7 @@ def forecaster_pipeline(
                 maxIter=boost.rounds,
                 maxDepth=boost.max_depth,
                 stepSize=boost.learning_rate,
+                minInstancesPerNode=boost.min_rows_per_leaf,
                 lossType="squared",
                 seed=seed,
             ),
