@@ -87,6 +87,19 @@ def headline_facts_from(lines: DataFrame, demand: DataFrame, names: DataFrame) -
     )
 
 
+HEADLINE_FACTS_SQL = f"""
+WITH d AS ({dm.DAILY_DEMAND_SQL}), best AS ({rankings.best_sellers_sql(1)}),
+h AS ({sales.HOURLY_DEMAND_SQL}), w AS ({sales.WEEKDAY_DEMAND_SQL}), ch AS ({sales.CHANNEL_MIX_SQL})
+SELECT (SELECT item_id FROM best) AS best_seller_id, (SELECT item_name FROM best) AS best_seller_name,
+  (SELECT total_quantity FROM best) AS best_seller_units,
+  (SELECT CAST(COALESCE(SUM(quantity), 0) AS BIGINT) FROM d) AS total_units,
+  (SELECT CAST(COUNT(DISTINCT item_id) AS BIGINT) FROM d) AS distinct_items,
+  (SELECT CAST(COUNT(DISTINCT date) AS BIGINT) FROM d) AS sale_days,
+  (SELECT hour FROM h WHERE is_peak) AS peak_hour, (SELECT day_name FROM w WHERE is_peak) AS peak_day,
+  (SELECT channel FROM ch WHERE is_dominant) AS dominant_channel
+"""
+
+
 def headline_facts(spark: SparkSession, folder: str) -> DataFrame:
     lines = common.clean_lines(spark, folder)
     return headline_facts_from(lines, dm.daily_demand(lines), common.names(spark, folder))
