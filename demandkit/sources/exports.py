@@ -108,3 +108,7 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+# Reference SQL (DuckDB, over a view named pos_lines): the ingested table is the projection.
+INGESTED_LINES_SQL = f"SELECT CAST(order_id AS BIGINT) AS order_id, {', '.join(RAW_TEXT_COLUMNS)} FROM pos_lines"
