@@ -162,7 +162,7 @@ MODEL_MATRIX_SQL = f"""
 WITH f AS (
   SELECT date, item_id, quantity,
     CAST(isodow(date) - 1 AS DOUBLE) AS day_of_week, CAST(month(date) AS DOUBLE) AS month,
-    CASE WHEN isodow(date) >= 6 THEN 1.0 ELSE 0.0 END AS is_weekend, CAST(day(date) AS DOUBLE) AS day_of_month,
+    CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS DOUBLE) AS is_weekend, CAST(day(date) AS DOUBLE) AS day_of_month,
     {', '.join(f'CAST(lag(quantity, {k}) {_W} AS DOUBLE) AS lag_{k}' for k in LAGS)},
     AVG(CAST(quantity AS DOUBLE)) OVER (PARTITION BY item_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS rolling_mean_7,
     COALESCE(stddev_samp(CAST(quantity AS DOUBLE)) OVER (PARTITION BY item_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), 0.0)
@@ -184,7 +184,7 @@ g AS (
     COALESCE(stddev_samp(CASE WHEN rn <= 7 THEN CAST(quantity AS DOUBLE) END), 0.0) AS rolling_std_7
   FROM r WHERE rn <= 14 GROUP BY item_id)
 SELECT g.item_id, target_date, CAST(isodow(target_date) - 1 AS DOUBLE) AS day_of_week, CAST(month(target_date) AS DOUBLE) AS month,
-  CASE WHEN isodow(target_date) >= 6 THEN 1.0 ELSE 0.0 END AS is_weekend, CAST(day(target_date) AS DOUBLE) AS day_of_month,
+  CAST(CASE WHEN isodow(target_date) >= 6 THEN 1 ELSE 0 END AS DOUBLE) AS is_weekend, CAST(day(target_date) AS DOUBLE) AS day_of_month,
   CAST(COALESCE(oc.order_count, 0) AS DOUBLE) AS order_count,
   {', '.join(f'lag_{k}' for k in LAGS)}, rolling_mean_7, rolling_std_7
 FROM g LEFT JOIN ({_ORDER_COUNTS_SQL}) oc USING (item_id)

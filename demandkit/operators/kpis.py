@@ -84,17 +84,31 @@ def waste_avoided(risk: DataFrame, save_rate: float = SAVE_RATE) -> DataFrame:
 
 
 def stockout_risk(demand: DataFrame, cv_limit: float = 1.0, prevented_rate: float = STOCKOUT_PREVENTED_RATE) -> DataFrame:
-    """Items whose daily demand varies more than ``cv_limit`` (std / mean over their rows)."""
+    """Items whose daily demand varies more than ``cv_limit`` (sample std / mean over their rows).
+
+    The test is done on exact integer sums, so an item whose variation equals the limit is not
+    counted because of rounding: for a positive mean, std / mean > c exactly when
+    n (n S2 - S1^2) > c^2 (n - 1) S1^2, with S1 and S2 the sums of units and squared units.
+    """
+    exact = "decimal(38,0)"
+    qty = F.col("quantity").cast(exact)
     per_item = demand.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"),
+        F.sum(qty).alias("s1"),
+        F.sum(qty * qty).alias("s2"),
         F.avg(F.col("quantity").cast("double")).alias("mean"),
         F.stddev_samp(F.col("quantity").cast("double")).alias("std"),
     )
-    m, s = F.col("mean"), F.coalesce(F.col("std"), F.lit(0.0))
+    n, s1, s2 = F.col("n").cast(exact), F.col("s1"), F.col("s2")
+    spread = n * s2 - s1 * s1
+    # Both sides are whole numbers (times the squared limit), exact in double up to 2^53.
+    lhs = (n * spread).cast("double")
+    rhs = F.lit(float(cv_limit) ** 2) * ((n - 1) * s1 * s1).cast("double")
     high = (
         F.when(F.col("n") < 2, F.lit(False))
-        .when(m == 0, s > 0)
-        .otherwise((s / m) > F.lit(float(cv_limit)))
+        .when(s1 == 0, spread > 0)
+        .when(s1 > 0, lhs > rhs)
+        .otherwise((F.coalesce(F.col("std"), F.lit(0.0)) / F.col("mean")) > F.lit(float(cv_limit)))
     )
     counted = per_item.agg(F.count_if(high).cast("bigint").alias("high_variance_items"))
     return counted.withColumn(
@@ -172,9 +186,14 @@ FROM t CROSS JOIN q
 """
 
 STOCKOUT_RISK_SQL = f"""
-WITH s AS (SELECT item_id, COUNT(*) AS n, AVG(CAST(quantity AS DOUBLE)) AS m, COALESCE(stddev_samp(CAST(quantity AS DOUBLE)), 0) AS sd
+WITH s AS (SELECT item_id, CAST(COUNT(*) AS HUGEINT) AS n, CAST(SUM(quantity) AS HUGEINT) AS s1,
+             CAST(SUM(CAST(quantity AS HUGEINT) * quantity) AS HUGEINT) AS s2,
+             AVG(CAST(quantity AS DOUBLE)) AS m, COALESCE(stddev_samp(CAST(quantity AS DOUBLE)), 0) AS sd
            FROM ({DAILY_DEMAND_SQL}) d GROUP BY 1),
-c AS (SELECT CAST(COUNT(*) FILTER (WHERE n >= 2 AND ((m = 0 AND sd > 0) OR (m <> 0 AND sd / m > 1.0))) AS BIGINT) AS high_variance_items FROM s)
+c AS (SELECT CAST(COUNT(*) FILTER (WHERE n >= 2 AND (
+        (s1 = 0 AND n * s2 - s1 * s1 > 0)
+        OR (s1 > 0 AND n * (n * s2 - s1 * s1) > (n - 1) * s1 * s1)
+        OR (s1 < 0 AND sd / m > 1.0))) AS BIGINT) AS high_variance_items FROM s)
 SELECT high_variance_items, CAST(trunc(0.5 * high_variance_items) AS BIGINT) AS stockouts_prevented FROM c
 """
 

@@ -74,8 +74,31 @@ def _same(a, b, rel=1e-9) -> bool:
     return a == b
 
 
+DUCKDB_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BOOLEAN": "boolean",
+}
+
+
+def duckdb_types(folder: str, sql: str) -> list[str]:
+    con = duckdb.connect()
+    for t in TABLES:
+        p = Path(folder) / f"{t}.parquet"
+        if p.exists():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    return [DUCKDB_TO_SPARK.get(str(t), str(t)) for t in con.sql(sql).types]
+
+
 def assert_matches(spark_df, folder: str, sql: str, rel: float = 1e-9) -> int:
-    """Assert equal column names, row counts and values (order-insensitive); returns the row count."""
+    """Assert equal column names and types, row counts and values (order-insensitive); returns
+    the row count."""
+    spark_types = [t for _, t in spark_df.dtypes]
+    assert spark_types == duckdb_types(folder, sql), (spark_df.dtypes, duckdb_types(folder, sql))
     got = spark_df.toPandas()
     want = duckdb_frame(folder, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))

@@ -170,3 +170,10 @@ def test_helpers(spark):
     assert got[0].u == "USD 1,250.50"
     bands = spark.createDataFrame([(1, "a", 40.0), (2, "b", 60.0), (3, "c", 80.0), (4, "d", 95.0), (5, "e", None)], "item_id long, title string, margin_pct double")
     assert [r.band for r in pnl.performance_bands(bands, 50, 70, 90).orderBy("item_id").collect()] == ["poor", "fair", "good", "excellent", None]
+
+
+def test_stockout_limit_is_exclusive_at_exact_ratio(spark):
+    # Units 1, 1, 1 and 5: mean 2 and sample deviation exactly 2, a ratio of exactly 1.
+    dd = demand(spark, [("2024-01-01", 7, 1), ("2024-01-02", 7, 1), ("2024-01-03", 7, 1), ("2024-01-04", 7, 5)])
+    assert kpis.stockout_risk(dd, 1.0).first().high_variance_items == 0
+    assert kpis.stockout_risk(dd, 0.999).first().high_variance_items == 1
