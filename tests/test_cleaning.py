@@ -121,3 +121,18 @@ def test_clean_plan_prunes_columns(spark, sf0001, capsys):
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "title" not in read_schema and "created_order" in read_schema
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_parsing_ignores_the_session_time_zone(spark):
+    values = ["1609459200", "28/03/2021 02:30", "2021-03-14T02:30:00", "12/02/2021 14:17"]
+    before = _times(spark, values)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = _times(spark, values)
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Copenhagen")
+        dst = _times(spark, values)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == shifted == dst
+    assert before[1] == dt.datetime(2021, 3, 28, 2, 30)
