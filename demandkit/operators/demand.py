@@ -14,13 +14,14 @@ def _sum_quantity() -> F.Column:
     return F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity")
 
 
-def daily_demand(lines: DataFrame) -> DataFrame:
+def daily_demand(lines: DataFrame, *extra: F.Column) -> DataFrame:
     """Units per ``(date, item_id)``; sparse, so days without lines have no row.
 
     Partial aggregation runs before the shuffle, so a very popular item costs one row per
-    map task and day, not one per line.
+    map task and day, not one per line. ``extra`` aggregates are computed in the same pass, so
+    a job that needs more per-item-day facts shuffles the lines once.
     """
-    return lines.groupBy(F.to_date("order_date").alias("date"), "item_id").agg(_sum_quantity())
+    return lines.groupBy(F.to_date("order_date").alias("date"), "item_id").agg(_sum_quantity(), *extra)
 
 
 def daily_demand_by_place(lines: DataFrame) -> DataFrame:

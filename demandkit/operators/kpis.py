@@ -39,14 +39,35 @@ def waste_risk_tiers(demand: DataFrame) -> DataFrame:
     )
 
 
+PRICE_SUM = "decimal(38,2)"
+
+
+def line_price_facts() -> list[F.Column]:
+    """Aggregates of clean lines that :func:`waste_risk` and :func:`revenue_impact` need; they can
+    ride along with the daily demand aggregation (``daily_demand(lines, *line_price_facts())``)."""
+    price0 = F.coalesce("price", F.lit(0.0)).cast(PRICE_SUM)
+    return [
+        F.sum(price0).alias("price_sum"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(price0 * F.col("quantity").cast("decimal(20,0)")).alias("revenue_base"),
+    ]
+
+
+def item_price_facts(lines: DataFrame) -> DataFrame:
+    """Per item: exact sum of line prices (null as 0), line count and price x units."""
+    return lines.groupBy("item_id").agg(*line_price_facts())
+
+
 def waste_risk(
     tiers: DataFrame,
-    lines: DataFrame,
+    lines: DataFrame | None = None,
     critical_rate: float = CRITICAL_WASTE_RATE,
     moderate_rate: float = MODERATE_WASTE_RATE,
+    item_prices: DataFrame | None = None,
 ) -> DataFrame:
     """Tier counts, estimated waste units and revenue at risk (critical waste x mean line price of
-    critical items, null price as 0)."""
+    critical items, null price as 0). Line prices come from ``lines`` or from precomputed
+    ``item_prices`` (item_id, price_sum, line_count)."""
     counts = tiers.agg(
         F.count_if(F.col("tier") == "critical").cast("bigint").alias("critical_items"),
         F.count_if(F.col("tier") == "moderate").cast("bigint").alias("moderate_items"),
@@ -56,10 +77,7 @@ def waste_risk(
     )
     critical = tiers.filter(F.col("tier") == "critical").select("item_id")
     # Price sums and line counts per item first, so only one row per item meets the join.
-    per_item = lines.groupBy("item_id").agg(
-        F.sum(F.coalesce("price", F.lit(0.0)).cast("decimal(38,2)")).alias("price_sum"),
-        F.count(F.lit(1)).alias("line_count"),
-    )
+    per_item = item_prices if item_prices is not None else item_price_facts(lines)
     mean_price = (
         per_item.join(critical, "item_id", "left_semi")
         .agg(F.try_divide(F.sum("price_sum").cast("double"), F.sum("line_count")))
@@ -141,14 +159,17 @@ def inventory_efficiency(tiers: DataFrame, improvement_pct: float = IMPROVEMENT_
     )
 
 
-def revenue_impact(lines: DataFrame, avoided: DataFrame, additional_rate: float = ADDITIONAL_REVENUE_RATE) -> DataFrame:
-    base = lines.agg(
-        F.coalesce(
-            F.sum((F.coalesce("price", F.lit(0.0)).cast("decimal(20,2)") * F.col("quantity").cast("decimal(20,0)"))),
-            F.lit(0),
-        )
-        .cast("double")
-        .alias("total_revenue_base")
+def revenue_impact(
+    lines: DataFrame | None,
+    avoided: DataFrame,
+    additional_rate: float = ADDITIONAL_REVENUE_RATE,
+    item_prices: DataFrame | None = None,
+) -> DataFrame:
+    """Base revenue (price x units, null price as 0) from ``lines`` or from precomputed
+    ``item_prices`` with a ``revenue_base`` column, and the revenue waste avoidance protects."""
+    per_item = item_prices if item_prices is not None else item_price_facts(lines)
+    base = per_item.agg(
+        F.coalesce(F.sum("revenue_base"), F.lit(0)).cast("double").alias("total_revenue_base")
     )
     p = avoided.select("revenue_protected").scalar()
     return base.select(

@@ -179,9 +179,21 @@ def waste_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.waste_risk_tiers(common.demand(spark, folder))
 
 
+def _demand_and_prices(spark: SparkSession, folder: str):
+    """Daily demand and per-item price facts from one aggregation of the clean lines."""
+    item_day = dm.daily_demand(common.clean_lines(spark, folder), *kpis.line_price_facts())
+    demand = item_day.select("date", "item_id", "quantity")
+    prices = item_day.groupBy("item_id").agg(
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("revenue_base").alias("revenue_base"),
+    )
+    return demand, prices
+
+
 def _risk(spark: SparkSession, folder: str) -> DataFrame:
-    lines = common.clean_lines(spark, folder)
-    return kpis.waste_risk(kpis.waste_risk_tiers(dm.daily_demand(lines)), lines)
+    demand, prices = _demand_and_prices(spark, folder)
+    return kpis.waste_risk(kpis.waste_risk_tiers(demand), item_prices=prices)
 
 
 def waste_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,8 +213,9 @@ def inventory_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_impact(spark: SparkSession, folder: str) -> DataFrame:
-    lines = common.clean_lines(spark, folder)
-    return kpis.revenue_impact(lines, waste_avoided(spark, folder))
+    demand, prices = _demand_and_prices(spark, folder)
+    avoided = kpis.waste_avoided(kpis.waste_risk(kpis.waste_risk_tiers(demand), item_prices=prices))
+    return kpis.revenue_impact(None, avoided, item_prices=prices)
 
 
 def inventory_alerts(spark: SparkSession, folder: str) -> DataFrame:
