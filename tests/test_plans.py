@@ -47,3 +47,12 @@ def test_no_python_and_pruned_scans(spark, sf0001, capsys, job):
 def test_daily_demand_aggregates_before_the_shuffle(spark, sf0001, capsys):
     plan = _plan(reports.daily_demand(spark, sf0001), capsys)
     assert "partial_sum" in plan
+
+
+def test_command_line_lists_every_job():
+    from demandkit.__main__ import jobs
+
+    names = set(jobs())
+    for name in ("best_sellers", "publish_marts", "train_forecaster", "smart_bundles", "serve_forecast_requests"):
+        assert name in names
+    assert not any(n.startswith("_") for n in names)
