@@ -56,3 +56,15 @@ def test_command_line_lists_every_job():
     for name in ("best_sellers", "publish_marts", "train_forecaster", "smart_bundles", "serve_forecast_requests"):
         assert name in names
     assert not any(n.startswith("_") for n in names)
+
+
+def test_date_range_reaches_the_parquet_scan(spark, sf0001, capsys, tmp_path):
+    from demandkit.operators.cleaning import clean_order_lines, filter_date_range
+    from demandkit.sources.tables import read_pos_lines
+
+    path = str(tmp_path / "clean")
+    clean_order_lines(read_pos_lines(spark, sf0001)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    plan = _plan(filter_date_range(stored, "2022-01-01", "2022-03-31"), capsys)
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")][0]
+    assert "order_date" in pushed and "GreaterThanOrEqual" in pushed and "LessThan" in pushed
