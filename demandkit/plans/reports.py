@@ -54,12 +54,21 @@ def resample_demand_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return dm.resample_demand_by_group(common.clean_lines(spark, folder), "W")
 
 
-def demand_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return dm.demand_summary(common.demand(spark, folder))
-
-
-def demand_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dm.demand_history(common.demand(spark, folder), 90)
+def demand_summary(
+    spark: SparkSession,
+    folder: str,
+    item_id: int | None = None,
+    place_id: int | None = None,
+    last_n_days: int | None = None,
+) -> DataFrame:
+    """Headline demand summary, optionally for one item, one store (store-level demand) and the
+    most recent N days of the remaining data."""
+    demand = common.demand(spark, folder) if place_id is None else common.demand_by_place(spark, folder)
+    return dm.demand_summary(demand, item_id, place_id, last_n_days)
+
+
+def demand_history(spark: SparkSession, folder: str, last_n_days: int = 90) -> DataFrame:
+    return dm.demand_history(common.demand(spark, folder), last_n_days)
 
 
 def recent_trading_days(spark: SparkSession, folder: str) -> DataFrame:

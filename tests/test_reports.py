@@ -177,3 +177,12 @@ def test_stockout_limit_is_exclusive_at_exact_ratio(spark):
     dd = demand(spark, [("2024-01-01", 7, 1), ("2024-01-02", 7, 1), ("2024-01-03", 7, 1), ("2024-01-04", 7, 5)])
     assert kpis.stockout_risk(dd, 1.0).first().high_variance_items == 0
     assert kpis.stockout_risk(dd, 0.999).first().high_variance_items == 1
+
+
+def test_summary_for_one_store(spark, sf0001):
+    from demandkit.plans import reports
+
+    whole = reports.demand_summary(spark, sf0001).first()
+    some_store = reports.daily_demand_by_place(spark, sf0001).select("place_id").first().place_id
+    one = reports.demand_summary(spark, sf0001, place_id=some_store, last_n_days=30).first()
+    assert 0 < one.total_quantity <= whole.total_quantity and one.last_date <= whole.last_date
