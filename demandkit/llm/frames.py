@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -51,3 +53,14 @@ def numbered(rows: DataFrame, group: str, piece: str, order: list[str], name: st
         .withColumn("slot", (F.col("start") + F.col("rank") - 1).cast("long"))
         .drop("start", "rank")
     )
+
+
+def beside(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``table``, marked to be sent to all executors if it has at most ``most_rows`` (narrow) rows."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
+def mapped(table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` whose Python workers find this library where the driver has it, installed or not."""
+    table.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+    return table.mapInArrow(function, schema)
