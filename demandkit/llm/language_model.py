@@ -29,7 +29,7 @@ from demandkit.llm.words import hashed_words, mixed, pieces
 END, START = np.uint64(0x5E4D0FE4D), np.uint32(0x57A2)
 FREQUENT_SHARE = 1e-6
 _WORK = "bucket int, piece long, words binary, runs binary, before binary, texts binary, copies binary, doc_ids array<long>, of_text array<int>, n_tokens array<long>, held_out array<boolean>"
-_SUMS = "piece long, model binary, base binary, known binary, doc_ids array<long>, of_text array<int>, n_tokens array<long>, held_out array<boolean>"
+_SUMS = "piece long, at binary, model binary, base binary, known binary, doc_ids array<long>, of_text array<int>, n_tokens array<long>, held_out array<boolean>"
 
 
 class EliasFano:
@@ -244,8 +244,11 @@ def _scored(totals: Broadcast):
         follows = np.where(words == END, 0, np.log10(counts + shared.prior))
         terms = (found - follows[pair_word], np.log10(counts + 1)[pair_word], (counts > 0)[pair_word])
         sums = [np.bincount(text, weights=t[of_pair], minlength=offsets[-1]) for t in terms]
+        asked = np.zeros(offsets[-1], bool)
+        asked[text] = True
         for r, a, b in zip(rows, offsets, offsets[1:]):
-            parts = _bytes(*(s[a:b].astype(k) for s, k in zip(sums, ("<f4", "<f8", "<u4"))))
+            own = np.flatnonzero(asked[a:b])
+            parts = _bytes(own.astype("<u4"), *(s[a:b][own].astype(k) for s, k in zip(sums, ("<f4", "<f8", "<u4"))))
             yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((r["piece"], *parts, None, None, None, None), schema)], schema=schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,28 +290,33 @@ def _added(totals: Broadcast):
             }
         )
 
+    def summed(known: dict, parts: list[dict]) -> pa.RecordBatch:
+        at = np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(p["at"], "<u4") for p in parts)])
+        size = max(known["of_text"], default=-1) + 1
+        own = [np.concatenate([np.zeros(0), *(np.frombuffer(p[c], k) for p in parts)]) for c, k in (("model", "<f4"), ("base", "<f8"), ("known", "<u4"))]
+        return finish(known, [np.bincount(at, weights=x, minlength=size) for x in own])
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, known, sums = None, None, None
+        current, known, parts = None, None, []
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 if row["piece"] != current:
                     if known:
-                        yield finish(known, sums)
-                    current, known, sums = row["piece"], None, None
+                        yield summed(known, parts)
+                    current, known, parts = row["piece"], None, []
                 if row["doc_ids"] is not None:
                     known = row
                 else:
-                    own = [np.frombuffer(row[c], k).astype(float) for c, k in (("model", "<f4"), ("base", "<f8"), ("known", "<u4"))]
-                    sums = own if sums is None else [a + b for a, b in zip(sums, own)]
+                    parts.append(row)
         if known:
-            yield finish(known, sums)
+            yield summed(known, parts)
 
     return add
 
 
 def text_scores(
-    docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", prior: float = 300.0, bucket_tokens: int = 3_000_000
+    docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", prior: float = 300.0, bucket_tokens: int = 1_500_000
 ) -> DataFrame:
     """Train on all texts but the held-out ones, and score every text.
 
