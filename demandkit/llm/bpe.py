@@ -33,7 +33,7 @@ NEVER = 1 << 40
 #: Parts from which on a merge is applied in all its places at once.
 LONG_WORD = 200
 #: Different words that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Below this character, texts are in composed form and all versions of Unicode agree on letters.
 LATIN_END = "\u0250"
 WORD_FILE = "word_bpe_49k.json"
