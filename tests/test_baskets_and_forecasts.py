@@ -17,57 +17,55 @@ from demandkit.sources.tables import type_item_catalog
 from tests.builders import catalog, demand
 
 
-def _fixture_a(spark):
-    dd = demand(
-        spark,
-        [("2024-01-01", 100, 10), ("2024-01-02", 100, 12), ("2024-01-03", 100, 11), ("2024-01-01", 200, 3), ("2024-01-02", 200, 5)],
-    )
-    cat = type_item_catalog(catalog(spark, [("100", "Item A", 1000), ("200", "Item B", 100)]))
-    return dd, cat
+def _breads(spark):
+    """A loaf that sells 6 a day on average, and a bun that sells 2."""
+    loaf = [("2024-03-04", 31, 6), ("2024-03-05", 31, 9), ("2024-03-06", 31, 2), ("2024-03-07", 31, 7)]
+    dd = demand(spark, [*loaf, ("2024-03-05", 58, 3), ("2024-03-07", 58, 1)])
+    return dd, type_item_catalog(catalog(spark, [("31", "Rye loaf", 640), ("58", "Seed bun", 75)]))
 
 
 def test_moving_average_reorder_and_prep(spark):
-    dd, cat = _fixture_a(spark)
+    dd, cat = _breads(spark)
     ma = {r.item_id: (r.daily, r.weekly, r.monthly) for r in moving_average_forecast(dd).collect()}
-    assert ma == {100: (11.0, 77.0, 330.0), 200: (4.0, 28.0, 120.0)}
+    assert ma == {31: (6.0, 42.0, 180.0), 58: (2.0, 14.0, 60.0)}
     comp = rp.forecast_components(dd, cat, None, None)
     daily = rp.demand_forecast(comp, "daily")
     assert {r.method_used for r in daily.collect()} == {"moving_average"}
     rop = {r.item_id: r.reorder_point for r in rp.reorder_points(daily).collect()}
-    assert rop == {100: 50, 200: 18}
+    assert rop == {31: 27, 58: 9}
     sellers = rankings.best_sellers(dd, catalog_names(cat), 20)
     prep = {r.item_id: r.suggested_prep_quantity for r in rp.prep_suggestions(sellers, daily).collect()}
-    assert prep == {100: 14, 200: 5}
+    assert prep == {31: 8, 58: 3}
     weekly = {r.item_id: r.ensemble for r in rp.demand_forecast(comp, "yearly").collect()}
-    assert weekly == {100: 11.0, 200: 4.0}
+    assert weekly == {31: 6.0, 58: 2.0}
 
 
 def test_unknown_request_gets_no_data(spark):
-    dd, cat = _fixture_a(spark)
+    dd, cat = _breads(spark)
     reqs = spark.createDataFrame(
-        [(1, 100, "weekly", None, None), (2, 999, "daily", None, 5), (3, None, "daily", None, None), (4, 100, "Weekly", 7, 0)],
+        [(1, 31, "weekly", None, None), (2, 999, "daily", None, 5), (3, None, "daily", None, None), (4, 31, "Weekly", 7, 0)],
         "request_id long, item_id long, period string, place_id long, lead_time_days int",
     )
     by_place = dd.withColumn("place_id", F.lit(7).cast("long"))
     comp = rp.request_components(reqs, dd, by_place, cat, None, None)
     out = {r.request_id: r for r in rp.serve_forecast_requests(comp).collect()}
-    assert out[1].moving_average == 77.0 and out[1].status == "ok"
+    assert out[1].moving_average == 42.0 and out[1].status == "ok"
     assert out[2].method_used == "no_data" and out[2].ensemble == 0.0
     assert out[3].status == "error" and out[3].ensemble is None
-    assert out[4].moving_average == 11.0
+    assert out[4].moving_average == 6.0
     rop = {r.request_id: r.reorder_point for r in rp.serve_reorder_requests(comp).collect()}
-    assert rop == {1: 50, 2: 0, 3: None, 4: 0}
+    assert rop == {1: 27, 2: 0, 3: None, 4: 0}
 
 
 def test_next_day_features(spark):
-    dd, cat = _fixture_a(spark)
+    dd, cat = _breads(spark)
     rows = {r.item_id: r for r in ft.next_day_features(dd, cat).collect()}
-    a, b = rows[100], rows[200]
-    assert a.target_date == dt.date(2024, 1, 4) and a.day_of_week == 3.0
-    assert (a.lag_1, a.lag_2, a.lag_3, a.lag_7, a.lag_14) == (11.0, 12.0, 10.0, 0.0, 0.0)
-    assert a.rolling_mean_7 == 11.0 and math.isclose(a.rolling_std_7, 1.0)
-    assert b.target_date == dt.date(2024, 1, 3) and (b.lag_1, b.lag_2) == (5.0, 3.0)
-    assert math.isclose(b.rolling_std_7, math.sqrt(2)) and a.order_count == 1000.0
+    a, b = rows[31], rows[58]
+    assert a.target_date == dt.date(2024, 3, 8) and a.day_of_week == 4.0
+    assert (a.lag_1, a.lag_2, a.lag_3, a.lag_7, a.lag_14) == (7.0, 2.0, 9.0, 0.0, 0.0)
+    assert a.rolling_mean_7 == 6.0 and math.isclose(a.rolling_std_7, math.sqrt(26 / 3))
+    assert b.target_date == dt.date(2024, 3, 8) and (b.lag_1, b.lag_2) == (1.0, 3.0)
+    assert math.isclose(b.rolling_std_7, math.sqrt(2)) and a.order_count == 640.0
 
 
 def test_lags_count_rows_not_days(spark):

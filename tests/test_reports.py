@@ -21,25 +21,23 @@ from tests.builders import catalog, day_first, demand, pos_lines
 
 @pytest.fixture(scope="module")
 def item_demand(spark):
-    # Item 100 sells 10, 12, 11; item 200 sells 3, 5.
-    return demand(
-        spark,
-        [("2024-01-01", 100, 10), ("2024-01-02", 100, 12), ("2024-01-03", 100, 11), ("2024-01-01", 200, 3), ("2024-01-02", 200, 5)],
-    )
+    """Three breads over four days in March."""
+    loaf = [("2024-03-04", 31, 6), ("2024-03-05", 31, 9), ("2024-03-06", 31, 2), ("2024-03-07", 31, 7)]
+    return demand(spark, [*loaf, ("2024-03-05", 58, 4), ("2024-03-07", 58, 1), ("2024-03-04", 77, 3)])
 
 
 @pytest.fixture(scope="module")
 def names(spark):
-    return catalog_names(type_item_catalog(catalog(spark, [("100", "Item A", 1000), ("200", "Item B", 100)])))
+    return catalog_names(type_item_catalog(catalog(spark, [("31", "Rye loaf", 640), ("58", "Seed bun", 75)])))
 
 
 def test_summary_and_history(item_demand):
     s = dm.demand_summary(item_demand).first()
-    assert (s.total_quantity, s.unique_items) == (41, 2)
-    assert [r.quantity for r in dm.demand_history(item_demand).orderBy("rank").collect()] == [13, 17, 11]
-    assert [r.quantity for r in dm.demand_history(item_demand, 1).orderBy("rank").collect()] == [17, 11]
-    assert dm.demand_summary(item_demand, item_id=999).first().total_quantity == 0
-    assert dm.demand_summary(item_demand, last_n_days=1).first().first_date == dt.date(2024, 1, 2)
+    assert (s.total_quantity, s.unique_items) == (32, 3)
+    assert [r.quantity for r in dm.demand_history(item_demand).orderBy("rank").collect()] == [9, 13, 2, 8]
+    assert [r.quantity for r in dm.demand_history(item_demand, 1).orderBy("rank").collect()] == [2, 8]
+    assert dm.demand_summary(item_demand, item_id=404).first().total_quantity == 0
+    assert dm.demand_summary(item_demand, last_n_days=1).first().first_date == dt.date(2024, 3, 6)
 
 
 def test_weekly_resample_fills_gaps(spark):
@@ -58,12 +56,12 @@ def test_weekly_resample_fills_gaps(spark):
 
 def test_best_sellers_share_and_slow_movers(spark, item_demand, names):
     top = rankings.best_sellers(item_demand, names, 20).orderBy("rank").collect()
-    assert [(r.item_id, r.item_name, r.total_quantity) for r in top] == [(100, "Item A", 33), (200, "Item B", 8)]
+    assert [(r.item_id, r.item_name, r.total_quantity) for r in top] == [(31, "Rye loaf", 24), (58, "Seed bun", 5), (77, "77", 3)]
     share = rankings.best_seller_share(rankings.best_sellers(item_demand, names, 20)).collect()
     assert math.isclose(sum(r.share_pct for r in share), 100.0)
-    gap = demand(spark, [("2024-01-07", 9, 4), ("2024-01-15", 9, 6)])
+    gap = demand(spark, [("2024-05-02", 9, 5), ("2024-05-12", 9, 3)])
     slow = rankings.slow_movers(gap, names, 50, 2.0).first()
-    assert slow.avg_daily_demand == round(10 / 9, 3) and slow.item_name == "9"
+    assert slow.avg_daily_demand == round(8 / 11, 3) and slow.item_name == "9"
     assert rankings.slow_movers(item_demand, names).count() == 0
 
 
@@ -71,11 +69,11 @@ def test_profit_fixture(spark):
     raw = pos_lines(
         spark,
         [
-            {"item_id": "1", "title": "Item A", "price": "25", "quantity": "10"},
-            {"item_id": "1", "title": "Item A", "price": "25", "quantity": "5"},
-            {"item_id": "2", "title": "Item B", "price": "100", "quantity": "3"},
-            {"item_id": "2", "title": "Item B", "price": "100", "quantity": "2"},
-            {"item_id": "3", "title": "Item C", "price": "250", "quantity": "1"},
+            {"item_id": "510", "title": "Soup", "price": "25", "quantity": "10"},
+            {"item_id": "510", "title": "Soup", "price": "25", "quantity": "5"},
+            {"item_id": "620", "title": "Roast", "price": "100", "quantity": "3"},
+            {"item_id": "620", "title": "Roast", "price": "100", "quantity": "2"},
+            {"item_id": "730", "title": "Platter", "price": "250", "quantity": "1"},
         ],
     )
     lp = pnl.line_pnl(clean_order_lines(raw))
@@ -83,8 +81,8 @@ def test_profit_fixture(spark):
     assert (o.total_revenue, o.total_cost, o.total_profit) == (1125.0, 687.5, 437.5)
     assert round(o.profit_margin_pct, 2) == 38.89 and o.avg_margin_pct == 38.0
     ip = pnl.item_pnl(lp)
-    assert [r.item_id for r in pnl.top_profit_items(ip).orderBy("rank").collect()] == [2, 3, 1]
-    assert [r.item_id for r in pnl.low_margin_items(ip).collect()] == [1]
+    assert [r.item_id for r in pnl.top_profit_items(ip).orderBy("rank").collect()] == [620, 730, 510]
+    assert [r.item_id for r in pnl.low_margin_items(ip).collect()] == [510]
     assert pnl.loss_making_items(ip).count() == 0
     dist = {r.band: r.item_count for r in pnl.margin_distribution(ip).collect()}
     assert dist == {"20-30%": 1, "30-50%": 2}
@@ -95,22 +93,22 @@ def test_kpi_fixture(spark):
     rows = []
     for day in range(30):
         d = (dt.date(2024, 1, 1) + dt.timedelta(days=day)).isoformat()
-        rows.append((d, 100, 15))
-        rows.append((d, 200, 5))
+        rows.append((d, 415, 15))
+        rows.append((d, 426, 5))
         if day % 2 == 0:
-            rows.append((d, 300, 1))
+            rows.append((d, 437, 1))
     dd = demand(spark, rows)
     tiers = kpis.waste_risk_tiers(dd)
     t = {r.item_id: (r.tier, r.p25, r.p50) for r in tiers.collect()}
-    assert t[300] == ("critical", 82.5, 150.0) and t[200][0] == "moderate" and t[100][0] == "healthy"
+    assert t[437] == ("critical", 82.5, 150.0) and t[426][0] == "moderate" and t[415][0] == "healthy"
     raw = pos_lines(
         spark,
         [
-            {"item_id": "100", "price": "50", "quantity": "10"},
-            {"item_id": "100", "price": "50", "quantity": "5"},
-            {"item_id": "200", "price": "30", "quantity": "3"},
-            {"item_id": "200", "price": "30", "quantity": "2"},
-            {"item_id": "300", "price": "100", "quantity": "1"},
+            {"item_id": "415", "price": "50", "quantity": "10"},
+            {"item_id": "415", "price": "50", "quantity": "5"},
+            {"item_id": "426", "price": "30", "quantity": "3"},
+            {"item_id": "426", "price": "30", "quantity": "2"},
+            {"item_id": "437", "price": "100", "quantity": "1"},
         ],
     )
     lines = clean_order_lines(raw)
@@ -133,33 +131,26 @@ def test_stockout_cv_edge_cases(spark):
     assert r.high_variance_items == 2 and r.stockouts_prevented == 1
 
 
-def test_sales_fixture(spark):
-    raw = pos_lines(
-        spark,
-        [
-            {"order_id": 1, "item_id": "100", "quantity": "2", "channel": "App", "type": "Takeaway", "payment_method": "Card", "total_amount": "50", "created_order": "01/01/2024 10:00"},
-            {"order_id": 1, "item_id": "101", "quantity": "1", "channel": "App", "type": "Takeaway", "payment_method": "Card", "total_amount": "50", "created_order": "01/01/2024 10:00"},
-            {"order_id": 2, "item_id": "100", "quantity": "3", "channel": "Web", "type": "Delivery", "payment_method": "Cash", "total_amount": "75", "created_order": "01/01/2024 14:00"},
-            {"order_id": 2, "item_id": "102", "quantity": "1", "channel": "App", "type": "Takeaway", "payment_method": "Card", "total_amount": "75", "created_order": "01/01/2024 14:00"},
-            {"order_id": 3, "item_id": "101", "quantity": "2", "channel": "Web", "type": "Delivery", "payment_method": "Card", "total_amount": "40", "created_order": "02/01/2024 11:00"},
-        ],
-    )
-    lines = clean_order_lines(raw)
+def test_sales_of_three_orders(spark):
+    breakfast = {"order_id": 71, "channel": "Kiosk", "type": "Eat-in", "payment_method": "card", "total_amount": "90", "created_order": "05/02/2024 08:15"}
+    supper = {"order_id": 72, "channel": "App", "type": "Delivery", "payment_method": "wallet", "total_amount": "30", "created_order": "10/02/2024 19:40"}
+    commute = {"order_id": 73, "channel": "Kiosk", "type": "Takeaway", "payment_method": "card", "total_amount": "60", "created_order": "12/03/2024 08:50"}
+    sold = [(breakfast, 11, 1), (breakfast, 12, 4), (supper, 12, 2), (commute, 11, 1), (commute, 12, 1), (commute, 13, 2)]
+    lines = clean_order_lines(pos_lines(spark, [order | {"item_id": str(i), "quantity": str(n)} for order, i, n in sold]))
     mix = {r.channel: (r.line_count, r.revenue, r.quantity, r.is_dominant) for r in sales.channel_mix(lines).collect()}
-    assert mix == {"App": (3, 175.0, 4, True), "Web": (2, 115.0, 5, False)}
-    hours = {r.hour: (r.quantity, r.is_peak) for r in sales.hourly_demand(lines).collect()}
-    assert hours == {10: (3, False), 11: (2, False), 14: (4, True)}
-    days = {r.day_name: r.quantity for r in sales.weekday_demand(lines).collect()}
-    assert days == {"Monday": 7, "Tuesday": 2}
-    assert [(r.month_name, r.quantity) for r in sales.monthly_demand(lines).collect()] == [("Jan", 9)]
+    assert mix == {"Kiosk": (5, 360.0, 9, True), "App": (1, 30.0, 2, False)}
+    assert {r.hour: (r.quantity, r.is_peak) for r in sales.hourly_demand(lines).collect()} == {8: (9, True), 19: (2, False)}
+    assert {r.day_name: r.quantity for r in sales.weekday_demand(lines).collect()} == {"Monday": 5, "Saturday": 2, "Tuesday": 4}
+    assert {r.month_name: r.quantity for r in sales.monthly_demand(lines).collect()} == {"Feb": 7, "Mar": 4}
     rs = sales.revenue_stats(lines).first()
-    assert (rs.total_revenue, rs.order_revenue, rs.average_order, rs.max_order) == (290.0, 165.0, 55.0, 75.0)
-    os_ = sales.order_stats(lines).first()
-    assert os_.total_orders == 3 and math.isclose(os_.avg_items_per_order, 5 / 3) and os_.upsell_opportunity
-    pairs = {(r.item_id_a, r.item_id_b): r.orders_together for r in bk.copurchase_counts(lines.select("order_id", "item_id").distinct()).collect()}
-    assert pairs == {(100, 101): 1, (100, 102): 1}
+    assert (rs.total_revenue, rs.order_revenue, rs.average_order, rs.max_order) == (390.0, 180.0, 60.0, 90.0)
+    orders = sales.order_stats(lines).first()
+    assert (orders.total_orders, orders.avg_items_per_order) == (3, 2.0)
+    edges = lines.select("order_id", "item_id").distinct()
+    pairs = {(r.item_id_a, r.item_id_b): r.orders_together for r in bk.copurchase_counts(edges).collect()}
+    assert pairs == {(11, 12): 2, (11, 13): 1, (12, 13): 1}
     shares = sales.mix_shares(lines).filter(F.col("dimension") == "payment_method").collect()
-    assert {r.value: r.share_pct for r in shares} == {"Card": 80.0, "Cash": 20.0}
+    assert {r.value: round(r.share_pct, 1) for r in shares} == {"card": 83.3, "wallet": 16.7}
 
 
 def test_helpers(spark):
