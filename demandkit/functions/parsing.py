@@ -18,8 +18,9 @@ MAX_EPOCH_SECONDS = 253402300799
 # Characters removed from both ends of exported text: space, tab, line feed, carriage return,
 # form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\u000b"
-# Exact decimal used to read number text; text that is not a plain or scientific decimal
-# (NaN, Infinity, 1d, 0x10, letters) does not convert.
+# A plain or scientific decimal number; NaN, Infinity, 1d, 0x10 and letters are none.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Exact type for whole numbers in scientific notation.
 NUMBER_TYPE = "decimal(38,10)"
 
 
@@ -32,24 +33,30 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(as_col(c), F.lit(WHITESPACE))
 
 
-def _decimal(t: Column) -> Column:
-    return t.try_cast(NUMBER_TYPE)
-
-
 def numeric_text(c: Column | str) -> Column:
     """Number text as double; ``NaN``, infinities and any other text become null."""
-    return _decimal(strip_ws(c)).cast("double")
+    t = strip_ws(c)
+    value = t.try_cast("double")
+    return F.when(t.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def whole_number(c: Column | str) -> Column:
-    """Text that holds a whole number (``1234`` or ``1234.0``) as bigint, else null."""
-    d = _decimal(strip_ws(c))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    """Text that holds a whole number (``1234`` or ``1234.0``) as bigint, else null.
+
+    Plain numbers are judged by their digits, however many there are.
+    """
+    t = strip_ws(c)
+    scientific = t.try_cast(NUMBER_TYPE)
+    return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.substring_index(t, ".", 1).try_cast("bigint")).when(
+        t.rlike("[eE]") & (scientific == F.floor(scientific)), scientific.try_cast("bigint")
+    )
 
 
 def truncated_quantity(c: Column | str) -> Column:
     """Units as bigint, truncated toward zero; missing or unreadable text counts as 0."""
-    return F.coalesce(_decimal(strip_ws(c)).try_cast("bigint"), F.lit(0).cast("bigint"))
+    t = strip_ws(c)
+    units = F.when(t.rlike("[eE]"), t.try_cast(NUMBER_TYPE).try_cast("bigint")).otherwise(F.substring_index(t, ".", 1).try_cast("bigint"))
+    return F.coalesce(F.when(t.rlike(NUMBER), units), F.lit(0).cast("bigint"))
 
 
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:

@@ -34,19 +34,14 @@ def project_used_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_order_lines(
-    spark: SparkSession, paths: list[str] | str, fmt: str = "parquet", max_parts: int | None = None
-) -> DataFrame:
+def read_order_lines(spark: SparkSession, paths: list[str] | str, fmt: str = "parquet") -> DataFrame:
     """Read the export files and align them by column name.
 
     Parquet files are read in one scan with schema merging. CSV headers may differ between
     files, so each CSV file is read by its own header and the parts are unioned by name.
-    ``max_parts`` reads only the first N paths in name order (a quick look at a large export);
-    the default reads every file.
+    Every file is read whole.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    if max_parts is not None:
-        paths = sorted(paths)[: int(max_parts)]
     if not paths:
         raise ValueError("no export files given")
     if fmt == "parquet":

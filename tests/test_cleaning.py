@@ -136,3 +136,13 @@ def test_parsing_ignores_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == shifted == dst
     assert before[1] == dt.datetime(2021, 3, 28, 2, 30)
+
+
+def test_numbers_keep_all_their_digits(spark):
+    from demandkit.functions.parsing import numeric_text, truncated_quantity, whole_number
+
+    df = spark.createDataFrame([("1e30",), ("0.123456789012",), ("0.99999999999",), ("1234.00000000001",), ("1234.0",), ("-1.5",), ("NaN",)], "t string")
+    got = df.select(numeric_text("t").alias("n"), truncated_quantity("t").alias("q"), whole_number("t").alias("w")).collect()
+    assert [r.n for r in got] == [1e30, 0.123456789012, 0.99999999999, 1234.00000000001, 1234.0, -1.5, None]
+    assert [r.q for r in got][1:] == [0, 0, 1234, 1234, -1, 0]
+    assert [r.w for r in got][1:] == [None, None, None, 1234, None, None]

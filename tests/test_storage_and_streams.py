@@ -156,5 +156,5 @@ def test_marts_as_csv_round_trip(spark):
     assert written["baskets"] == baskets.count() and typed_catalog.count() == 1
     lines.filter("id_item < 10").write.options(**exports.CSV_OPTIONS).csv(f"{base}/part-a")
     lines.filter("id_item >= 10").write.options(**exports.CSV_OPTIONS).csv(f"{base}/part-b")
-    first = exports.read_order_lines(spark, [f"{base}/part-b", f"{base}/part-a"], "csv", max_parts=1)
-    assert first.count() == 10
+    whole = exports.read_order_lines(spark, [f"{base}/part-b", f"{base}/part-a"], "csv")
+    assert whole.count() == lines.count()
