@@ -7,7 +7,9 @@ twelve feature scores and the scaling constants of the chosen features.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -117,27 +119,30 @@ def forecaster_pipeline(
     forest: ForestParams = ForestParams(),
     boost: BoostParams = BoostParams(),
     seed: int = SEED,
+    models: Sequence[str] = MODEL_NAMES,
 ) -> Pipeline:
-    """One pipeline holding all three regressors: z-scored least squares, and a random forest and
+    """A pipeline of the named regressors: z-scored least squares, and a random forest and
     gradient-boosted trees on the unscaled features."""
-    return Pipeline(
-        stages=[
+    stages = {
+        "linear_regression": [
             _scaler_stage(scale),
             VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="_zfeatures"),
             LinearRegression(
                 featuresCol="_zfeatures",
                 labelCol="quantity",
-                predictionCol="_linear",
+                predictionCol="_linear_regression",
                 regParam=0.0,
                 elasticNetParam=0.0,
                 solver="normal",
                 standardization=False,
             ),
-            VectorAssembler(inputCols=list(features), outputCol="_features"),
+        ],
+        "random_forest": [
+            VectorAssembler(inputCols=list(features), outputCol="_forest_features"),
             RandomForestRegressor(
-                featuresCol="_features",
+                featuresCol="_forest_features",
                 labelCol="quantity",
-                predictionCol="_forest",
+                predictionCol="_random_forest",
                 numTrees=forest.num_trees,
                 maxDepth=forest.max_depth,
                 featureSubsetStrategy="all",
@@ -147,10 +152,13 @@ def forecaster_pipeline(
                 maxMemoryInMB=1024,
                 cacheNodeIds=True,
             ),
+        ],
+        "gradient_boosting": [
+            VectorAssembler(inputCols=list(features), outputCol="_boosting_features"),
             GBTRegressor(
-                featuresCol="_features",
+                featuresCol="_boosting_features",
                 labelCol="quantity",
-                predictionCol="_boosted",
+                predictionCol="_gradient_boosting",
                 maxIter=boost.rounds,
                 maxDepth=boost.max_depth,
                 stepSize=boost.learning_rate,
@@ -158,31 +166,30 @@ def forecaster_pipeline(
                 lossType="squared",
                 seed=seed,
             ),
-        ]
-    )
+        ],
+    }
+    return Pipeline(stages=[stage for name in models for stage in stages[name]])
 
 
-def fit_forecaster(train: DataFrame, features: list[str], scale, forest=ForestParams(), boost=BoostParams(), seed=SEED) -> PipelineModel:
+def fit_forecaster(
+    train: DataFrame, features: list[str], scale, forest=ForestParams(), boost=BoostParams(), seed=SEED, models=MODEL_NAMES
+) -> PipelineModel:
     data = _zero_filled(train, features).withColumn("quantity", F.col("quantity").cast("double"))
-    return forecaster_pipeline(features, scale, forest, boost, seed).fit(data)
+    return forecaster_pipeline(features, scale, forest, boost, seed, models).fit(data)
 
 
-def score(model: PipelineModel, rows: DataFrame, features: list[str], keep=("date", "item_id", "quantity")) -> DataFrame:
-    """The three floored model predictions and their mean for each row; missing features are 0."""
+def score(
+    model: PipelineModel, rows: DataFrame, features: list[str], keep=("date", "item_id", "quantity"), models=MODEL_NAMES
+) -> DataFrame:
+    """The floored predictions of the named models and their mean for each row; missing features are 0."""
     data = rows
     for f in features:
         if f not in data.columns:
             data = data.withColumn(f, F.lit(0.0))
-    data = _zero_filled(data, features)
-    out = model.transform(data)
-    floored = {
-        "linear_regression": F.greatest(F.col("_linear"), F.lit(0.0)),
-        "random_forest": F.greatest(F.col("_forest"), F.lit(0.0)),
-        "gradient_boosting": F.greatest(F.col("_boosted"), F.lit(0.0)),
-    }
-    scored = out.select(*keep, *[v.alias(k) for k, v in floored.items()])
-    ens = (F.col("linear_regression") + F.col("random_forest") + F.col("gradient_boosting")) / 3.0
-    return scored.withColumn("ensemble", ens)
+    out = model.transform(_zero_filled(data, features))
+    scored = out.select(*keep, *[F.greatest(F.col(f"_{m}"), F.lit(0.0)).alias(m) for m in models])
+    total = reduce(lambda left, right: left + right, [F.col(m) for m in models])
+    return scored.withColumn("ensemble", total / float(len(models)))
 
 
 def single_model(scores: DataFrame, name: str) -> DataFrame:

@@ -225,3 +225,10 @@ def inventory_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def percent_change(spark: SparkSession, folder: str) -> DataFrame:
     weekly = dm.resample_demand_by_group(common.clean_lines(spark, folder), "W")
     return week_over_week(weekly)
+
+
+def weekly_percent_change_by_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each item's weekly units in each store; lines without a valid store are left out."""
+    keys = ("item_id", "place_id")
+    lines = common.clean_lines(spark, folder).filter(F.col("place_id").isNotNull())
+    return week_over_week(dm.resample_demand_by_group(lines, "W", keys), keys)

@@ -1,17 +1,20 @@
 """Feature, training, scoring and replenishment jobs over a folder of tables.
 
-Training is the expensive step, so a fitted forecaster is kept for the life of the Spark
-application per input folder and settings; every job that needs the models reuses it. The
-split model matrix is written once to the shared work folder and read back, which cuts its
-lineage and lets lost executors recompute from files instead of from the raw lines.
+Training is the expensive step, so fitted models are kept for the life of the Spark application, for
+as long as the input files stay the same; jobs that need a model reuse it, and a job that needs one
+model trains only that one. The split model matrix is written once to the shared work folder and
+read back, which cuts its lineage and lets lost executors recompute from files instead of from the
+raw lines.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ from demandkit.operators import rankings
 from demandkit.operators import replenishment as rp
 from demandkit.operators.forecast import moving_average_forecast as _moving_average
 from demandkit.plans import common
-from demandkit.sources.tables import fresh_path
+from demandkit.sources.tables import fresh_path, output_path, table_path
+from demandkit.sources.versions import current_version, fingerprint, make_current, new_version
 
 
 @dataclass
@@ -42,7 +46,9 @@ class Forecaster:
         return self.split.filter(F.col("is_test"))
 
 
-_TRAINED: dict[tuple, Forecaster] = {}
+#: Split rows, features and scaling of each input, and each single model fitted to them.
+_PREPARED: dict[tuple, tuple[str, list[str], list[tuple[str, float, float]]]] = {}
+_FITTED: dict[tuple, PipelineModel] = {}
 _LOCK = threading.Lock()
 
 
@@ -71,20 +77,32 @@ def fit(
     seed: int = mdl.SEED,
     test_share: float = mdl.TEST_SHARE,
     k: int = mdl.SELECT_K,
+    models: Sequence[str] = mdl.MODEL_NAMES,
+    anew: bool = False,
 ) -> Forecaster:
-    key = (spark.sparkContext.applicationId, folder, forest, boost, seed, test_share, k)
+    """The named models, fitted to the tables in ``folder``.
+
+    Earlier fits are reused while the input files are unchanged, unless ``anew`` is set.
+    """
+    files = fingerprint(spark, table_path(folder, "pos_lines"), table_path(folder, "item_catalog"))
+    matrix = (spark.sparkContext.applicationId, folder, files, seed, test_share, k)
     with _LOCK:
-        if key in _TRAINED:
-            return _TRAINED[key]
-        split_path = _write_split(spark, folder, test_share, seed)
+        if anew or matrix not in _PREPARED:
+            split_path = _write_split(spark, folder, test_share, seed)
+            train = spark.read.parquet(split_path).filter(~F.col("is_test"))
+            features = selected_features(mdl.feature_scores(train, k))
+            scale = [(r["feature"], r["mean"], r["std"]) for r in mdl.scale_parameters(train, features).collect()]
+            _PREPARED[matrix] = split_path, features, scale
+        split_path, features, scale = _PREPARED[matrix]
         split = spark.read.parquet(split_path)
-        train = split.filter(~F.col("is_test"))
-        features = selected_features(mdl.feature_scores(train, k))
-        scale = [(r["feature"], r["mean"], r["std"]) for r in mdl.scale_parameters(train, features).collect()]
-        model = mdl.fit_forecaster(train, features, scale, forest, boost, seed)
-        trained = Forecaster(model, features, scale, split, split_path)
-        _TRAINED[key] = trained
-        return trained
+        stages = []
+        for name in models:
+            key = (*matrix, forest, boost, name)
+            if anew or key not in _FITTED:
+                train = split.filter(~F.col("is_test"))
+                _FITTED[key] = mdl.fit_forecaster(train, features, scale, forest, boost, seed, [name])
+            stages += _FITTED[key].stages
+        return Forecaster(PipelineModel(stages), features, scale, split, split_path)
 
 
 # Features -------------------------------------------------------------------------------------
@@ -132,16 +150,21 @@ def ensemble_scores(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.score(f.model, f.test, f.features)
 
 
+def _one_model(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    f = fit(spark, folder, models=[name])
+    return mdl.single_model(mdl.score(f.model, f.test, f.features, models=[name]), name)
+
+
 def linear_model(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.single_model(ensemble_scores(spark, folder), "linear_regression")
+    return _one_model(spark, folder, "linear_regression")
 
 
 def forest_model(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.single_model(ensemble_scores(spark, folder), "random_forest")
+    return _one_model(spark, folder, "random_forest")
 
 
 def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
-    return mdl.single_model(ensemble_scores(spark, folder), "gradient_boosting")
+    return _one_model(spark, folder, "gradient_boosting")
 
 
 def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,31 +189,45 @@ def save_forecaster(f: Forecaster, metrics: DataFrame, path: str) -> None:
 
 
 def load_forecaster(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:
-    """Read a saved forecaster; a missing or unreadable artifact raises."""
+    """Read a saved forecaster; a part that is missing, unreadable or unlike the others raises."""
+    path = current_version(spark, path)
     model = PipelineModel.load(f"{path}/pipeline")
-    rows = spark.read.parquet(f"{path}/features").orderBy("position").collect()
-    if not rows:
-        raise ValueError(f"no features stored at {path}")
-    return model, [r["feature"] for r in rows]
+    features = [r["feature"] for r in spark.read.parquet(f"{path}/features").orderBy("position").collect()]
+    scaled = {r["feature"] for r in spark.read.parquet(f"{path}/scaler").collect()}
+    measured = {r["model"] for r in spark.read.parquet(f"{path}/metrics").collect()}
+    inputs = [s.getInputCols() for s in model.stages if isinstance(s, VectorAssembler)]
+    expected = [[f"z_{f}" for f in features], features, features]
+    if not features or inputs != expected or scaled != set(features) or measured != set(mdl.ALL_MODELS):
+        raise ValueError(f"the parts of the forecaster at {path} do not belong together")
+    return model, features
 
 
-def save_load_models(spark: SparkSession, folder: str) -> DataFrame:
+def save_load_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Save the fitted forecaster, load it in a new session and score the test rows again."""
     f = fit(spark, folder)
-    path = fresh_path(spark, "forecaster")
-    save_forecaster(f, mdl.forecast_metrics(mdl.score(f.model, f.test, f.features)), path)
+    target = out or output_path(spark, "forecaster")
+    _publish(spark, f, mdl.forecast_metrics(mdl.score(f.model, f.test, f.features)), target)
     other = spark.newSession()
-    model, features = load_forecaster(other, path)
+    model, features = load_forecaster(other, target)
     test = other.read.parquet(f.split_path).filter(F.col("is_test"))
     return mdl.score(model, test, features)
 
 
-def train_forecaster(spark: SparkSession, folder: str) -> DataFrame:
-    """Train end to end and report test metrics per model with the split sizes; the models are
-    saved under the work folder."""
-    f = fit(spark, folder)
+def _publish(spark: SparkSession, f: Forecaster, metrics: DataFrame, target: str) -> None:
+    path = new_version(target)
+    save_forecaster(f, metrics, path)
+    make_current(spark, target, path)
+
+
+def train_forecaster(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train end to end and report test metrics per model with the split sizes.
+
+    The models replace those in ``out``, by default the work folder's ``published/forecaster``,
+    where :func:`load_forecaster` finds them.
+    """
+    f = fit(spark, folder, anew=True)
     metrics = mdl.forecast_metrics(mdl.score(f.model, f.test, f.features))
-    save_forecaster(f, metrics, fresh_path(spark, "forecaster"))
+    _publish(spark, f, metrics, out or output_path(spark, "forecaster"))
     sizes = f.split.agg(
         F.struct(
             F.count_if(~F.col("is_test")).cast("bigint").alias("train_rows"),
@@ -222,6 +259,22 @@ def demand_forecast(spark: SparkSession, folder: str, period: str = "daily") ->
     return rp.demand_forecast(_components(spark, folder), period)
 
 
+def demand_forecast_by_place(spark: SparkSession, folder: str, period: str = "daily") -> DataFrame:
+    """Forecast of every item in every store, by the chain-wide models."""
+    return _forecast_by_place(spark, folder, common.demand_by_place(spark, folder), period)
+
+
+def _forecast_by_place(spark: SparkSession, folder: str, demand: DataFrame, period: str) -> DataFrame:
+    f, keys = fit(spark, folder), ("item_id", "place_id")
+    return rp.demand_forecast(rp.forecast_components(demand, common.catalog(spark, folder), f.model, f.features, keys), period, keys)
+
+
+def prep_suggestions_by_place(spark: SparkSession, folder: str, n: int = 20, safety_factor: float = 1.2) -> DataFrame:
+    """What each store should prepare of its top-n sellers, for all stores at once."""
+    forecast = _forecast_by_place(spark, folder, common.demand_by_place(spark, folder), "daily")
+    return rp.prep_suggestions_by_place(forecast, common.names(spark, folder), n, safety_factor)
+
+
 def reorder_points(spark: SparkSession, folder: str, lead_time_days: int = 3) -> DataFrame:
     return rp.reorder_points(demand_forecast(spark, folder, "daily"), lead_time_days)
 

@@ -2,24 +2,50 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from demandkit.functions.parsing import parse_order_time
 from demandkit.sources.tables import RAW_TEXT_COLUMNS
+from demandkit.sources.versions import first_line, input_files
 
 USED_COLUMNS = ("order_id",) + RAW_TEXT_COLUMNS
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
-
-
-def _read_one(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    if fmt == "csv":
-        # Every field stays text; quoted fields may hold line breaks.
-        return spark.read.options(**CSV_OPTIONS).csv(path)
-    if fmt == "json":
-        return spark.read.option("multiLine", "false").json(path)
-    return spark.read.option("mergeSchema", "true").parquet(path)
+#: Text is written as it is, outer white space included; null is an empty field, empty text is "".
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+#: A mark that no text holds stands for null while reading, so that "" stays empty text.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00null\x00", "emptyValue": ""}
+
+
+def read_csv_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All columns of headed CSV files as text, matched by header name.
+
+    Files with the same header are read in one scan; columns that a file lacks are null.
+    """
+    files: dict[tuple[str, ...], list[str]] = {}
+    for (path,) in input_files(spark, *paths).select("path").collect():
+        header = next(csv.reader([first_line(spark, path)]), [])
+        if header:
+            files.setdefault(tuple(header), []).append(path)
+    if not files:
+        raise ValueError("no CSV file with a header under " + ", ".join(paths))
+    scans = [
+        spark.read.options(**CSV_READ_OPTIONS).schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(same)
+        for header, same in files.items()
+    ]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
 def project_used_columns(raw: DataFrame) -> DataFrame:
@@ -35,22 +61,15 @@ def project_used_columns(raw: DataFrame) -> DataFrame:
 
 
 def read_order_lines(spark: SparkSession, paths: list[str] | str, fmt: str = "parquet") -> DataFrame:
-    """Read the export files and align them by column name.
-
-    Parquet files are read in one scan with schema merging. CSV headers may differ between
-    files, so each CSV file is read by its own header and the parts are unioned by name.
-    Every file is read whole.
-    """
+    """Read the export files (Parquet, CSV or JSON) whole and align them by column name."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise ValueError("no export files given")
-    if fmt == "parquet":
-        return project_used_columns(spark.read.option("mergeSchema", "true").parquet(*paths))
-    parts = [project_used_columns(_read_one(spark, p, fmt)) for p in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if fmt == "csv":
+        return project_used_columns(read_csv_text(spark, paths))
+    if fmt == "json":
+        return project_used_columns(spark.read.json(paths))
+    return project_used_columns(spark.read.option("mergeSchema", "true").parquet(*paths))
 
 
 def ingest_order_lines(spark: SparkSession, paths, out_path: str, fmt: str = "parquet") -> DataFrame:
@@ -59,18 +78,17 @@ def ingest_order_lines(spark: SparkSession, paths, out_path: str, fmt: str = "pa
     return spark.read.parquet(out_path)
 
 
-def shard_order_lines(lines: DataFrame, out_path: str, parts: int = 10, fmt: str = "csv") -> DataFrame:
+def shard_order_lines(lines: DataFrame, out_path: str, parts: int = 10, fmt: str = "parquet") -> DataFrame:
     """Write the lines as ``parts`` files, hashing on ``order_id`` so each order stays in one file.
 
-    CSV parts carry a header and quote fields, so line breaks in titles survive; Parquet parts
-    carry their schema. Returns one row per part with its line and distinct-order counts, read
+    Parquet parts carry their schema, CSV parts a header; text is kept as it is in both. Returns one row per part with its line and distinct-order counts, read
     back from the written files.
     """
     shuffled = lines.repartition(parts, "order_id")
     writer = shuffled.write.mode("overwrite")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(out_path)
-        back = lines.sparkSession.read.options(**CSV_OPTIONS).schema(lines.schema).csv(out_path)
+        back = lines.sparkSession.read.options(**CSV_READ_OPTIONS).schema(lines.schema).csv(out_path)
     else:
         writer.parquet(out_path)
         back = lines.sparkSession.read.parquet(out_path)
@@ -87,13 +105,31 @@ def shard_order_lines(lines: DataFrame, out_path: str, parts: int = 10, fmt: str
     )
 
 
-def read_csv_table(spark: SparkSession, path: str, parse_dates: list[str] | None = None) -> DataFrame:
-    """Read any headed CSV with inferred column types; the named columns are parsed as order
-    times (epoch seconds, day-first or ISO text) into ``timestamp_ntz``."""
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
-    for c in parse_dates or []:
-        df = df.withColumn(c, parse_order_time(F.col(c).cast("string")))
-    return df
+def read_csv_table(spark: SparkSession, paths: list[str] | str, parse_dates: Sequence[str] = ()) -> DataFrame:
+    """Read any headed CSV files; column types follow from all values.
+
+    Columns of whole numbers become bigint, of other numbers double, and the rest stays text. The
+    columns named in ``parse_dates`` become ``timestamp_ntz`` (order times, ISO text, or dates, which
+    are read as midnight).
+    """
+    text = read_csv_text(spark, [paths] if isinstance(paths, str) else list(paths))
+    column = {c: F.col("`" + c.replace("`", "``") + "`") for c in text.columns}
+    others = [c for c in text.columns if c not in parse_dates]
+    checks = []
+    for i, c in enumerate(others):
+        whole = column[c].rlike(r"\A[+-]?[0-9]+\z") & column[c].try_cast("bigint").isNotNull()
+        number = column[c].rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+        checks += [F.bool_and(whole).alias(f"whole_{i}"), F.bool_and(number).alias(f"number_{i}")]
+    found = text.agg(*checks).first() if checks else None
+    types = {c: "bigint" if found[f"whole_{i}"] else "double" if found[f"number_{i}"] else "string" for i, c in enumerate(others)}
+    return text.select(
+        *[
+            column[c].cast(types[c]).alias(c)
+            if c in types
+            else F.coalesce(parse_order_time(column[c]), column[c].try_cast("timestamp_ntz")).alias(c)
+            for c in text.columns
+        ]
+    )
 
 
 def dataset_exists(spark: SparkSession, path: str) -> bool:

@@ -17,8 +17,9 @@ from pyspark.sql.utils import AnalysisException
 from demandkit.operators import demand as dm
 from demandkit.operators import kpis, pnl, sales
 from demandkit.operators.cleaning import clean_order_lines, order_baskets
-from demandkit.sources.exports import dataset_exists
+from demandkit.sources.exports import CSV_OPTIONS, CSV_READ_OPTIONS, dataset_exists
 from demandkit.sources.tables import type_item_catalog
+from demandkit.sources.versions import current_version
 
 DATASETS = ("daily_demand", "item_catalog", "baskets", "summary", "history", "sales_analytics", "pnl", "kpis")
 DOCUMENTS = ("summary", "sales_analytics", "pnl", "kpis")
@@ -51,9 +52,11 @@ def _sales_sections(lines: DataFrame, raw_columns: set[str]) -> dict[str, DataFr
     return sections
 
 
-def _pnl_sections(lines: DataFrame) -> dict[str, DataFrame]:
+def _pnl_sections(lines: DataFrame, item_path: str) -> dict[str, DataFrame]:
+    """Five sections report on items, so their profits are worked out once and kept at ``item_path``."""
     lp = pnl.line_pnl(lines)
-    ip = pnl.item_pnl(lp)
+    pnl.item_pnl(lp).write.mode("overwrite").parquet(item_path)
+    ip = lines.sparkSession.read.parquet(item_path)
     return {
         "overall": pnl.pnl_overall(lp),
         "top_profit_items": pnl.top_profit_items(ip),
@@ -83,7 +86,7 @@ TABLE_FORMATS = ("parquet", "csv", "json")
 def _write(df: DataFrame, path: str, fmt: str) -> None:
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", "true").option("escape", '"').csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         writer.json(path)
     else:
@@ -92,7 +95,7 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
 
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
+        return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     return spark.read.parquet(path)
@@ -136,7 +139,7 @@ def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str, ta
     _write(dm.recent_trading_days(demand), f"{out}/history", fmt)
     dm.demand_summary(demand).coalesce(1).write.mode("overwrite").json(f"{out}/summary")
     _document(spark, _sales_sections(lines, raw_columns)).coalesce(1).write.mode("overwrite").json(f"{out}/sales_analytics")
-    _document(spark, _pnl_sections(lines)).coalesce(1).write.mode("overwrite").json(f"{out}/pnl")
+    _document(spark, _pnl_sections(lines, f"{out}/_item_pnl")).coalesce(1).write.mode("overwrite").json(f"{out}/pnl")
     _document(spark, _kpi_sections(lines, demand)).coalesce(1).write.mode("overwrite").json(f"{out}/kpis")
 
     schemas = {"daily_demand": DEMAND_SCHEMA, "item_catalog": CATALOG_SCHEMA, "baskets": BASKETS_SCHEMA, "history": HISTORY_SCHEMA}
@@ -154,7 +157,7 @@ def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str, ta
 
 def read_baskets(spark: SparkSession, marts_dir: str, table_format: str = "parquet") -> DataFrame:
     """Published baskets, or an empty (order_id, item_id) table when none were published."""
-    path = f"{marts_dir.rstrip('/')}/baskets"
+    path = f"{current_version(spark, marts_dir).rstrip('/')}/baskets"
     if dataset_exists(spark, path):
         return _read(spark, path, table_format, BASKETS_SCHEMA)
     return spark.createDataFrame([], BASKETS_SCHEMA)
@@ -165,7 +168,7 @@ def read_marts(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(daily demand, typed catalog, baskets): published copies when demand and catalog both
     exist, otherwise both derived from the raw tables."""
-    base = marts_dir.rstrip("/")
+    base = current_version(spark, marts_dir).rstrip("/")
     demand_path, catalog_path = f"{base}/daily_demand", f"{base}/item_catalog"
     if dataset_exists(spark, demand_path) and dataset_exists(spark, catalog_path):
         try:

@@ -59,13 +59,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for outputs and lineage cuts.
 
     Uses the session's ``spark.checkpoint.dir`` (or a folder already given to
-    ``setCheckpointDir``). When neither is set (local runs and tests), a folder beside the
-    SQL warehouse is used and registered as the checkpoint folder, so that
-    ``DataFrame.checkpoint`` writes to shared storage too.
+    ``setCheckpointDir``). When neither is set, a local session uses a folder beside the SQL
+    warehouse and registers it as the checkpoint folder; on a cluster that could be a disk of
+    one machine, so it is an error there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_demandkit_work"
     if sc.getCheckpointDir() is None:
@@ -76,3 +78,8 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_root` for one run's output."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a job's output ``name`` is kept when the caller names no folder: the same on every run."""
+    return f"{work_root(spark)}/published/{name}"

@@ -1,109 +1,86 @@
-"""A daily demand table stored as Parquet partitioned by month, updated in place batch by batch.
-
-Applying a batch rewrites only the month partitions it touches (a month of daily demand is
-items x 31 rows at most, whatever the line volume). Each batch carries an id; a
-batch whose id is already recorded is skipped, so re-applying it changes nothing. The merged
-rows of a batch are first written to a staging folder and only then swapped into the table,
-and the id is recorded last: after a failure at any point, re-applying the same batch either
-redoes the swap from the complete staged rows or starts afresh, and never counts it twice.
+"""A daily demand table stored by month and updated batch by batch.
+
+``current.json`` in the table's folder names the folder of each month and the batches that are in
+them. Adding a batch writes new folders for the months it touches (a month of daily demand is
+items x 31 rows at most, whatever the line volume) and then replaces that file in one step.
+Readers see the table before or after a batch, never between. A batch that fails leaves no trace in
+the table; when it is applied again, it is added to what the table holds by then.
+
+One job at a time may write to a table. Folders that are no longer named stay for readers that
+still use them.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
-
-from demandkit.sources.exports import dataset_exists
-
-DEMAND_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("item_id", T.LongType()),
-        T.StructField("quantity", T.LongType()),
-    ]
-)
-_LOG_SCHEMA = "batch_id string"
-_STORED_SCHEMA = "item_id bigint, quantity bigint, date date, month string"
 
+from demandkit.sources.versions import CURRENT, read_note, replace_note
 
-def _month(date_col) -> F.Column:
-    return F.date_format(date_col, "yyyy-MM")
+_SCHEMA = "date date, item_id bigint, quantity bigint"
+_EMPTY = {"months": {}, "batches": {}}
 
 
-def _paths(table: str) -> tuple[str, str, str]:
-    base = table.rstrip("/")
-    return f"{base}/data", f"{base}/_batches", f"{base}/_staging"
+def _month() -> F.Column:
+    return F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))
 
 
-def _safe(batch_id: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", batch_id)
+def _note_path(table: str) -> str:
+    return f"{table.rstrip('/')}/{CURRENT}"
 
 
-def _stored(spark: SparkSession, table: str) -> DataFrame:
-    data, _, _ = _paths(table)
-    try:
-        return spark.read.schema(_STORED_SCHEMA).parquet(data)
-    except AnalysisException:
-        return spark.createDataFrame([], _STORED_SCHEMA)
+def _contents(spark: SparkSession, table: str) -> dict:
+    return read_note(spark, _note_path(table)) or _EMPTY
 
 
-def read_demand_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current contents as (date, item_id, quantity); empty when nothing was written yet."""
-    return _stored(spark, table).select("date", "item_id", "quantity")
+def _read_months(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], _SCHEMA)
+    return spark.read.schema(_SCHEMA).parquet(*[f"{table.rstrip('/')}/{f}" for f in folders])
 
 
-def applied_batches(spark: SparkSession, table: str) -> DataFrame:
-    _, log, _ = _paths(table)
-    if not dataset_exists(spark, log):
-        return spark.createDataFrame([], _LOG_SCHEMA)
-    return spark.read.schema(_LOG_SCHEMA).parquet(log)
+def _write_months(demand: DataFrame, table: str) -> dict[str, str]:
+    """Write (date, item_id, quantity) by month; returns the folder of each month."""
+    spark, name = demand.sparkSession, f"data-{uuid.uuid4().hex[:12]}"
+    path = f"{table.rstrip('/')}/{name}"
+    rows = demand.select("date", "item_id", F.col("quantity").cast("bigint").alias("quantity"), _month().alias("month"))
+    rows.write.partitionBy("month").parquet(path)
+    months = spark.read.schema(f"{_SCHEMA}, month string").parquet(path).select("month").distinct().collect()
+    return {m: f"{name}/month={m}" for (m,) in months}
 
 
-def _is_applied(spark: SparkSession, table: str, batch_id: str) -> bool:
-    return applied_batches(spark, table).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+def read_demand_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current contents as (date, item_id, quantity); empty when nothing was written yet."""
+    return _read_months(spark, table, list(_contents(spark, table)["months"].values()))
 
 
 def initialize_demand_table(demand: DataFrame, table: str) -> None:
-    """Write a full daily demand table, replacing any earlier one."""
-    data, _, _ = _paths(table)
-    demand.select("item_id", F.col("quantity").cast("bigint"), "date", _month(F.col("date")).alias("month")).write.mode(
-        "overwrite"
-    ).partitionBy("month").parquet(data)
+    """Write a full daily demand table, replacing any earlier one and its record of batches."""
+    replace_note(demand.sparkSession, _note_path(table), {"months": _write_months(demand, table), "batches": {}})
 
 
-def upsert_daily_demand(table: str, batch_demand: DataFrame, batch_id: str) -> bool:
-    """Add a batch's daily demand (date, item_id, quantity) into the table.
+def upsert_daily_demand(table: str, batch_demand: DataFrame, source: str, number: int = 0) -> bool:
+    """Add a batch's daily demand (date, item_id, quantity) to the table.
 
     Existing keys get old plus new units, new keys are inserted, untouched months are not
-    rewritten. Returns False when the batch id was already applied.
+    rewritten. ``source`` names where the batch comes from, and ``number`` its place among the
+    batches of that source, which arrive in order. Returns False for a batch that the table holds.
     """
     spark = batch_demand.sparkSession
-    data, log, staging_root = _paths(table)
-    if _is_applied(spark, table, batch_id):
+    now = _contents(spark, table)
+    if now["batches"].get(source, -1) >= number:
         return False
-    staging = f"{staging_root}/{_safe(batch_id)}"
-    if not dataset_exists(spark, staging):
-        add = batch_demand.groupBy("date", "item_id").agg(F.sum("quantity").cast("bigint").alias("quantity"))
-        touched = add.select(_month(F.col("date")).alias("month")).distinct()
-        # A semi-join on the partition column: only touched months are read.
-        old = _stored(spark, table).join(touched, "month", "left_semi").select("date", "item_id", "quantity")
-        merged = (
-            old.unionByName(add)
-            .groupBy("date", "item_id")
-            .agg(F.sum("quantity").cast("bigint").alias("quantity"))
-        )
-        merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.select("item_id", "quantity", "date", _month(F.col("date")).alias("month"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(data)
+    added = _write_months(batch_demand, f"{table.rstrip('/')}/batches")
+    touched = [now["months"][m] for m in added if m in now["months"]]
+    batch = _read_months(spark, table, [f"batches/{folder}" for folder in added.values()])
+    merged = (
+        _read_months(spark, table, touched)
+        .unionByName(batch)
+        .groupBy("date", "item_id")
+        .agg(F.sum("quantity").cast("bigint").alias("quantity"))
     )
-    spark.createDataFrame([(batch_id,)], _LOG_SCHEMA).write.mode("append").parquet(log)
+    months = now["months"] | (_write_months(merged, table) if added else {})
+    replace_note(spark, _note_path(table), {"months": months, "batches": now["batches"] | {source: number}})
     return True

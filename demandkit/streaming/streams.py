@@ -49,20 +49,22 @@ def stream_daily_demand(
     schema: StructType,
     table_path: str,
     checkpoint_dir: str,
-    stream_name: str = "daily_demand",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Fold each micro-batch's clean lines into the stored daily demand table.
 
     Each batch is aggregated to (date, item_id) and merged with :func:`upsert_daily_demand`
-    under the id ``<stream_name>-<batch>``; a batch replayed after a restart finds its id
-    recorded and is not counted again.
+    under the streaming query's own id, which its checkpoint keeps over restarts: a batch that is
+    replayed is not counted again, and several streams can feed one table in turn.
     """
     lines = line_stream(spark, landing_dir, schema, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_daily_demand(table_path, daily_demand(clean_order_lines(batch)), f"{stream_name}-{batch_id}")
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not stream:
+            raise RuntimeError("the streaming query has no id to record its batches under")
+        upsert_daily_demand(table_path, daily_demand(clean_order_lines(batch)), stream, batch_id)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandkit.operators.cleaning import clean_order_lines
 from demandkit.operators.demand import daily_demand
+from demandkit.plans import storage
 from demandkit.sources import exports, marts
 from demandkit.streaming import demand_table, streams
 from tests.builders import POS_SCHEMA, catalog, pos_lines
@@ -68,7 +70,7 @@ def test_shards_keep_orders_whole(spark):
     counts = exports.shard_order_lines(lines, f"{base}/parts", 4, "csv").collect()
     assert len(counts) == 4 and sum(r.line_count for r in counts) == 40
     assert sum(r.order_count for r in counts) == lines.select("order_id").distinct().count()
-    back = spark.read.options(**exports.CSV_OPTIONS).schema(POS_SCHEMA).csv(f"{base}/parts")
+    back = spark.read.options(**exports.CSV_READ_OPTIONS).schema(POS_SCHEMA).csv(f"{base}/parts")
     per_order = back.withColumn("f", F.input_file_name()).groupBy("order_id").agg(F.countDistinct("f").alias("files"))
     assert per_order.filter("files > 1").count() == 0
     assert back.filter(F.col("title") == 'Note "a"\nline two').count() == 1
@@ -158,3 +160,64 @@ def test_marts_as_csv_round_trip(spark):
     lines.filter("id_item >= 10").write.options(**exports.CSV_OPTIONS).csv(f"{base}/part-b")
     whole = exports.read_order_lines(spark, [f"{base}/part-b", f"{base}/part-a"], "csv")
     assert whole.count() == lines.count()
+
+
+DEMAND = "date date, item_id bigint, quantity bigint"
+
+
+def _day(spark, *rows):
+    return spark.createDataFrame([(dt.date(2024, m, 1), i, q) for m, i, q in rows], DEMAND)
+
+
+def test_two_streams_feed_one_table(spark):
+    lines, base = _sample(spark), _scratch()
+    for name, part in (("a", "id_item < 17"), ("b", "id_item >= 17")):
+        lines.filter(part).write.parquet(f"{base}/{name}")
+        streams.stream_daily_demand(spark, f"{base}/{name}", lines.schema, f"{base}/t", f"{base}/ckpt-{name}").awaitTermination()
+    assert _rows(demand_table.read_demand_table(spark, f"{base}/t")) == _rows(daily_demand(clean_order_lines(lines)))
+
+
+def test_rebuilt_table_takes_batches_again(spark):
+    table = f"{_scratch()}/t"
+    for _ in range(2):
+        demand_table.initialize_demand_table(_day(spark, (1, 5, 10)), table)
+        assert demand_table.upsert_daily_demand(table, _day(spark, (1, 5, 1), (2, 5, 3)), "late lines")
+        assert _rows(demand_table.read_demand_table(spark, table)) == [(dt.date(2024, 1, 1), 5, 11), (dt.date(2024, 2, 1), 5, 3)]
+
+
+def test_failed_batch_is_added_to_what_came_since(spark, monkeypatch):
+    table = f"{_scratch()}/t"
+    with monkeypatch.context() as broken:
+        # A made-up failure after all of the batch's files are written.
+        broken.setattr(demand_table, "replace_note", lambda *_: (_ for _ in ()).throw(OSError("no connection")))
+        with pytest.raises(OSError):
+            demand_table.upsert_daily_demand(table, _day(spark, (1, 5, 1)), "a b")
+    assert demand_table.read_demand_table(spark, table).count() == 0
+    assert demand_table.upsert_daily_demand(table, _day(spark, (1, 5, 2)), "a_b")
+    assert demand_table.upsert_daily_demand(table, _day(spark, (1, 5, 1)), "a b")
+    assert _rows(demand_table.read_demand_table(spark, table)) == [(dt.date(2024, 1, 1), 5, 3)]
+
+
+def test_second_publication_replaces_the_first(spark):
+    base = _scratch()
+    catalog(spark, [("100", "A\nand more", 3), ("101", " B ", 2)]).write.parquet(f"{base}/in/item_catalog.parquet")
+    for part in ("id_item < 9", "id_item >= 9"):
+        _sample(spark).filter(part).write.mode("overwrite").parquet(f"{base}/in/pos_lines.parquet")
+        storage.publish_marts(spark, f"{base}/in", f"{base}/marts")
+    empty = _sample(spark).limit(0)
+    demand, names, _ = marts.read_marts(spark, f"{base}/marts", empty, catalog(spark, []))
+    assert _rows(demand) == _rows(daily_demand(clean_order_lines(_sample(spark).filter("id_item >= 9"))))
+    assert names.count() == 2
+
+
+def test_csv_keeps_text_and_matches_headers(spark):
+    base = _scratch()
+    # Made-up texts with what CSV could lose.
+    texts = [" outer ", "", None, 'a "b", c', "line\nbreak", "carriage\rreturn", "\\N", "é ", "null", '"', "x\\"]
+    rows = spark.createDataFrame([(i, t, "2024-01-01", i + 0.5) for i, t in enumerate(texts)], "n bigint, t string, d string, x double")
+    rows.write.options(**exports.CSV_OPTIONS).csv(f"{base}/t")
+    rows.select("x", "d", "t", "n").write.mode("append").options(**exports.CSV_OPTIONS).csv(f"{base}/t")
+    back = exports.read_csv_table(spark, f"{base}/t", ["d"])
+    assert dict(back.dtypes) == {"n": "bigint", "t": "string", "d": "timestamp_ntz", "x": "double"}
+    got = [(r.n, r.t, r.d, r.x) for r in back.orderBy("n").collect()]
+    assert got == [(i, t, dt.datetime(2024, 1, 1), i + 0.5) for i, t in enumerate(texts) for _ in range(2)]
