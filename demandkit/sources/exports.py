@@ -119,6 +119,7 @@ def read_csv_table(spark: SparkSession, paths: list[str] | str, parse_dates: Seq
     for i, c in enumerate(others):
         whole = column[c].rlike(r"\A[+-]?[0-9]+\z") & column[c].try_cast("bigint").isNotNull()
         number = column[c].rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+        whole = F.when(column[c].isNotNull(), whole)
         checks += [F.bool_and(whole).alias(f"whole_{i}"), F.bool_and(number).alias(f"number_{i}")]
     found = text.agg(*checks).first() if checks else None
     types = {c: "bigint" if found[f"whole_{i}"] else "double" if found[f"number_{i}"] else "string" for i, c in enumerate(others)}

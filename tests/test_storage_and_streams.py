@@ -215,9 +215,10 @@ def test_csv_keeps_text_and_matches_headers(spark):
     # Made-up texts with what CSV could lose.
     texts = [" outer ", "", None, 'a "b", c', "line\nbreak", "carriage\rreturn", "\\N", "é ", "null", '"', "x\\"]
     rows = spark.createDataFrame([(i, t, "2024-01-01", i + 0.5) for i, t in enumerate(texts)], "n bigint, t string, d string, x double")
+    rows = rows.withColumn("some", F.when(F.col("n") % 2 == 0, F.col("n")))
     rows.write.options(**exports.CSV_OPTIONS).csv(f"{base}/t")
-    rows.select("x", "d", "t", "n").write.mode("append").options(**exports.CSV_OPTIONS).csv(f"{base}/t")
+    rows.select("x", "some", "d", "t", "n").write.mode("append").options(**exports.CSV_OPTIONS).csv(f"{base}/t")
     back = exports.read_csv_table(spark, f"{base}/t", ["d"])
-    assert dict(back.dtypes) == {"n": "bigint", "t": "string", "d": "timestamp_ntz", "x": "double"}
+    assert dict(back.dtypes) == {"n": "bigint", "t": "string", "d": "timestamp_ntz", "x": "double", "some": "bigint"}
     got = [(r.n, r.t, r.d, r.x) for r in back.orderBy("n").collect()]
     assert got == [(i, t, dt.datetime(2024, 1, 1), i + 0.5) for i, t in enumerate(texts) for _ in range(2)]
