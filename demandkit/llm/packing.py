@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm.frames import documents, numbered, stored, unpacked
+from demandkit.llm.token_files import token_counts
 
 
 def optimal_limits(histogram: Sequence[tuple[int, int]], buckets: int) -> list[int]:
@@ -107,5 +108,6 @@ def pack(
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch of every document, by the number of its words and an end mark."""
-    return pack(documents(spark, folder).select("doc_id", word_tokens().alias("words")), F.col("words")).drop("words")
+    """The batch of every document, by the number of its tokens and the end."""
+    counted = token_counts(documents(spark, folder).select("doc_id", "text"))
+    return pack(counted.drop("text"), F.col("n_tokens"))

@@ -157,6 +157,28 @@ def _encoding(content: Broadcast, end_id: int):
     return encode
 
 
+def _counting(text: str, content: Broadcast):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(content.value)
+        for batch in batches:
+            for piece in pieces(batch, text):
+                _, lengths = encoder(piece.column(text).to_pylist())
+                yield piece.append_column("n_tokens", pa.array(lengths + 1, pa.int64()))
+
+    return count
+
+
+def token_counts(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """Add ``n_tokens``, how many ids a token file holds for each text: its tokens and the end.
+
+    An input column of this name is replaced. A null or empty text is its end alone.
+    """
+    docs = docs.drop("n_tokens")
+    content = docs.sparkSession.sparkContext.broadcast(tokenizer_content(tokenizer))
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "n_tokens long"])
+    return mapped(docs, _counting(text, content), schema)
+
+
 def write_tokens(docs: DataFrame, path: str, end_id: int, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None) -> None:
     """Encode whole texts with a tokenizer file and write their ids to ``path`` in ascending order of id.
 

@@ -125,6 +125,14 @@ def test_batches_fit_their_budget(docs):
     assert all(n == 1 or n * padded <= 500 for (_, _, padded), n in batches.items())
 
 
+def test_batches_are_filled_by_model_tokens(spark, docs, tmp_path):
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    library = Tokenizer.from_str(bpe.tokenizer_content())
+    want = {r["doc_id"]: len(library.encode(r["text"] or "", add_special_tokens=False).ids) + 1 for r in docs.collect()}
+    for packed in (packing.pack_documents(spark, str(tmp_path)), corpus_pipeline.fill_batches(spark, docs, "")):
+        assert {r["doc_id"]: r["n_tokens"] for r in packed.collect()} == want
+
+
 def test_personal_data_is_found_and_taken_out(docs):
     rows = {r["doc_id"]: r for r in privacy.private_spans(docs).withColumn("clean", privacy.sanitised(F.col("text"), F.col("spans"))).collect()}
     # The address and numbers are made up for this test.
