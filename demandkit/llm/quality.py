@@ -17,6 +17,8 @@ SYMBOLS = "#*$%&|<>"
 #: Ratio -> least spread of its middle half that counts, so that a ratio that is nearly constant
 #: in a group doesn't reject documents for a trifle.
 RATIOS = {"symbol_share": 0.01, "word_length": 0.5, "dup_line_share": 0.1, "repeat_share": 0.05}
+#: Ratios that can also be too low. The others count flaws, and no document has too few of those.
+TWO_SIDED = {"word_length"}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -133,16 +135,18 @@ def quality_verdicts(
 ) -> DataFrame:
     """Add ``measures`` and ``kept`` to every document.
 
-    ``kept`` is false where a base rule fails or a ratio lies outside what is usual for the
-    document's language and source. Null languages and sources are groups of their own. Input
-    columns named measures or kept are replaced. The measured documents are stored once and read
-    for the limits (measures alone) and the verdicts.
+    ``kept`` is false where a base rule fails, or where symbols, duplicate lines or repeated words are
+    more than usual, or words longer or shorter, for the document's language and source. Null
+    languages and sources are groups of their own. Input columns named measures or kept are replaced.
+    The measured documents are stored once and read for the limits (measures alone) and the verdicts.
     """
     measured = stored(text_measures(docs.drop("kept"), text), "measured-documents")
     limits = stored(adaptive_limits(measured, lang, source, width, min_docs), "ratio-limits")
     inside = F.lit(True)
     for name, ratio in _ratios().items():
-        inside = inside & ratio.between(F.col(f"usual.{name}.low"), F.col(f"usual.{name}.high"))
+        inside = inside & (ratio <= F.col(f"usual.{name}.high"))
+        if name in TWO_SIDED:
+            inside = inside & (ratio >= F.col(f"usual.{name}.low"))
     same = F.col(lang).eqNullSafe(F.col("of_lang")) & F.col(source).eqNullSafe(F.col("of_source"))
     return (
         measured.join(limits, same, "left")

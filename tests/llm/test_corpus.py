@@ -105,6 +105,13 @@ def test_unusual_documents_are_rejected_where_they_are_unusual(spark):
     assert [r[0] for r in gone] == [9999]
 
 
+def test_clean_documents_stay_among_repetitive_ones(spark):
+    page = " ".join(["#one two three four"] * 6 + [f"word{j}" for j in range(36)]) + "\nsame line" * 4
+    clean = " ".join(f"word{j}" for j in range(60))
+    table = spark.createDataFrame([(i, page, "en", "a") for i in range(300)] + [(9999, clean, "en", "a")], "doc_id long, text string, lang string, source string")
+    assert quality.quality_verdicts(table).filter("kept").count() == 301
+
+
 def test_bucket_limits_are_optimal():
     draw = random.Random(2)
     for _ in range(200):
