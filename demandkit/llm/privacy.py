@@ -1,7 +1,7 @@
 """Find personal data, and terms that give it away, and take both out of a text.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form. Whoever they belong to
-can also be revealed by words that keep turning up next to them. The corpus shows which: a term's
+can also be revealed by words that keep turning up in the same texts. The corpus shows which: a term's
 disclosure of an entity is their pointwise mutual information as a share of the entity's own
 information, 1 when the term implies the entity. Terms above one limit are generalised, above a
 higher one removed.
@@ -9,10 +9,12 @@ higher one removed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm.frames import documents, let, stored
+from demandkit.llm.frames import beside, documents, let, stored
 
 KINDS = ("email", "ip", "card", "phone")
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -87,49 +89,77 @@ def _entity(text: Column, span: Column) -> Column:
     return F.xxhash64(span.kind, F.when(span.kind == "email", F.lower(value)).otherwise(F.regexp_replace(value, "[^0-9.]|[.](?=[^0-9])", "")))
 
 
-def disclosing_terms(
-    docs: DataFrame, text: str = "text", window: int = 80, support: int = 3, generalise: float = 0.8, remove: float = 0.95
-) -> DataFrame:
+def _entities_and_terms(text: Column) -> Column:
+    """The entities of a text and its terms; ``only`` is set where a term stands in that entity alone."""
+
+    def found(spans: Column) -> Column:
+        outside = F.transform(
+            _terms(_replaced(text, spans, lambda _: F.lit(" "))), lambda t: F.struct(t.alias("term"), F.lit(None).cast("long").alias("only"))
+        )
+        inside = F.transform(
+            spans,
+            lambda s: F.transform(
+                _terms(F.substring(text, s.start + 1, s.end - s.start)), lambda t: F.struct(t.alias("term"), _entity(text, s).alias("only"))
+            ),
+        )
+
+        def marked(ranked: Column) -> Column:
+            def beside_equal(x: Column, k: Column) -> Column:
+                return F.coalesce(F.get(ranked, k - 1).term == x.term, F.lit(False)) | F.coalesce(F.get(ranked, k + 1).term == x.term, F.lit(False))
+
+            return F.transform(ranked, lambda x, k: F.struct(x.term.alias("term"), F.when(~beside_equal(x, k), x.only).alias("only")))
+
+        terms = F.array_distinct(let(F.sort_array(F.array_distinct(F.concat(outside, F.flatten(inside)))), marked))
+        return F.struct(
+            F.array_distinct(F.transform(spans, lambda s: _entity(text, s))).alias("entities"),
+            F.when(F.size(spans) > 0, terms).alias("terms"),
+        )
+
+    return let(entity_spans(text), found)
+
+
+def disclosing_terms(docs: DataFrame, text: str = "text", support: int = 3, generalise: float = 0.8, remove: float = 0.95) -> DataFrame:
     """Terms (words of three letters or more) that reveal a protected entity: entity, term, removed.
 
-    A term and an entity occur together when they are within ``window`` characters. Equal surroundings
-    count once, so copies of a document are no evidence, and ``support`` different ones are needed. How
-    common a term is comes from counting it in all documents.
+    A term and an entity occur together when they are in the same text, however far apart; a term
+    inside the entity itself doesn't count. All counts are of different texts, so copies of a document
+    are no evidence, and ``support`` texts that hold both are needed.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    around = F.col("span")
-    near = (
-        docs.select(whole.alias("text"))
-        .filter(F.col("text").rlike("[0-9@]"))
-        .select("text", F.explode(entity_spans(F.col("text"))).alias("span"))
-        .select(
-            _entity(F.col("text"), around).alias("entity"),
-            F.concat(
-                F.regexp_replace(
-                    F.substring("text", F.greatest(around.start - window, F.lit(0)) + 1, F.least(around.start, F.lit(window))), "^\\p{L}+", ""
-                ),
-                F.lit(" "),
-                F.regexp_replace(F.substring("text", around.end + 1, F.lit(window)), "\\p{L}+$", ""),
-            ).alias("near"),
-        )
-        .distinct()
-    )
-    near = stored(near, "entity-surroundings")
-    often = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).filter(F.col("n_entity") >= support)
+    own = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("of_text", F.xxhash64("text"))
+    texts = stored(own.groupBy("of_text").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
+    total = float(texts.count())
+    # The copies of a text weigh 1 together, so sums of weights count different texts.
+    weight = F.lit(1.0) / F.coalesce("copies", F.lit(1))
+    weighed = own.join(beside(texts.filter("copies > 1")), "of_text", "left").select("text", weight.alias("weight"))
+    different = F.round(F.sum("weight")).cast("long")
+
+    held = weighed.filter(F.col("text").rlike("[0-9@]")).select("weight", _entities_and_terms(F.col("text")).alias("held"))
+    held = stored(held.select("weight", "held.entities", "held.terms"), "entities-and-terms")
+    often = held.select("weight", F.explode("entities").alias("entity")).groupBy("entity").agg(different.alias("n_entity"))
+    often = stored(often.filter(F.col("n_entity") >= support), "entity-counts")
+    most = often.agg(F.max("n_entity")).first()[0] or 0
+
+    def highest(n_entity: Column) -> Column:
+        """A term in more texts than this can't reach the limit, even if the entity is never without it."""
+        return 1.000001 * total ** (1 - generalise) * F.pow(n_entity, F.lit(generalise))
+
+    common = weighed.select("weight", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(different.alias("n_term"))
+    common = stored(common.filter((F.col("n_term") >= support) & (F.col("n_term") <= highest(F.lit(most)))), "term-counts")
     together = (
-        near.join(often, "entity")
-        .select("entity", "n_entity", F.explode(_terms(F.col("near"))).alias("term"))
-        .groupBy("entity", "n_entity", "term")
-        .agg(F.count(F.lit(1)).alias("n_both"))
+        held.select("weight", "terms", F.explode("entities").alias("entity"))
+        .join(beside(often), "entity")
+        .select("weight", "entity", "n_entity", F.inline("terms"))
+        .filter("only is null or only != entity")
+        .join(beside(common), "term")
+        .filter(F.col("n_term") <= highest(F.col("n_entity")))
+        .groupBy("entity", "n_entity", "term", "n_term")
+        .agg(different.alias("n_both"))
         .filter(F.col("n_both") >= support)
     )
-    together = stored(together, "entity-terms")
-    common = docs.select(F.explode(_terms(whole)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = docs.agg(F.count(F.lit(1)).cast("double").alias("total"))
-    mutual = F.log(F.col("n_both") * F.col("total") / (F.greatest("n_term", "n_both") * F.col("n_entity")))
-    share = mutual / F.log(F.greatest(F.col("total") / F.col("n_entity"), F.lit(1.0001)))
-    found = together.join(common, "term").withColumn("total", F.lit(total.first()[0])).withColumn("share", share)
-    return found.filter(F.col("share") >= generalise).select("entity", "term", (F.col("share") >= remove).alias("removed"))
+    mutual = F.log(F.col("n_both") * F.lit(total) / (F.greatest("n_term", "n_both") * F.col("n_entity")))
+    share = mutual / F.log(F.greatest(F.lit(total) / F.col("n_entity"), F.lit(1.0001)))
+    found = together.withColumn("share", share).filter(F.col("share") >= generalise)
+    return found.select("entity", "term", (F.col("share") >= remove).alias("removed"))
 
 
 def private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **limits: float) -> DataFrame:
@@ -172,12 +202,11 @@ def private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     )
 
 
-def sanitised(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets, or left out if it is a removed term."""
+def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with the mark of each span in its place."""
 
     def move(state: Column, span: Column) -> Column:
-        mark = F.when(span.kind == "removed_term", F.lit("")).otherwise(F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
-        piece = F.concat(F.substring(text, state.at + 1, span.start - state.at), mark)
+        piece = F.concat(F.substring(text, state.at + 1, span.start - state.at), mark(span))
         return F.struct(
             F.greatest(state.at, span.end).alias("at"),
             F.when(span.start >= state.at, F.concat(state.out, F.array(piece))).otherwise(state.out).alias("out"),
@@ -190,6 +219,15 @@ def sanitised(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
+def sanitised(text: Column, spans: Column) -> Column:
+    """``text`` with each span replaced by its kind in brackets, or left out if it is a removed term."""
+    return _replaced(
+        text,
+        spans,
+        lambda span: F.when(span.kind == "removed_term", F.lit("")).otherwise(F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))),
+    )
+
+
 def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 

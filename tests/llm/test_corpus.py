@@ -160,6 +160,25 @@ def test_terms_that_give_an_entity_away_are_spans(spark):
     assert all(not r["spans"] for r in found if r["doc_id"] >= 100)
 
 
+def _term_spans(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [{r["text"][s.start : s.end] for s in r["spans"] if "term" in s.kind} for r in privacy.private_spans(table).orderBy("doc_id").collect()]
+
+
+def test_copies_do_not_hide_disclosing_terms(spark):
+    # The name and address are made up for this test.
+    letters = [f"Number {x} by Quillfeather, mail qf@example.org now" for x in ("one", "two", "three")]
+    others = [f"Number by someone about topic{i}, mail now" for i in range(400)]
+    assert all("Quillfeather" in found for found in _term_spans(spark, letters + letters[:1] * 50 + others)[:53])
+
+
+def test_terms_far_from_the_entity_give_it_away(spark):
+    # The name and number are made up for this test.
+    letters = [f"Dear Quillfeather, {'we write about this and that ' * 20}{x}. Call +44 20 7946 0018" for x in ("one", "two", "three")]
+    found = _term_spans(spark, letters + [f"Dear reader, we write about this and that {i}. Call one two three" for i in range(400)])
+    assert found == [{"Quillfeather"}] * 3 + [set()] * 400
+
+
 def _shingles(text: str | None) -> set:
     found = WORD.findall((text or "").lower())
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
