@@ -303,6 +303,13 @@ def test_pipeline_keeps_columns_and_one_copy(spark, data_root):
     assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() == table.count()
 
 
+def test_one_copy_stays_with_null_and_repeated_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c"))
+    rows = [(None, one), (7, two), (7, two), (None, two), (5, three), (7, three), (None, three)]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, one), (7, two), (5, three)])
+
+
 def test_checksums_of_shards(spark, sf0001):
     rows = shards.shard_documents(spark, sf0001).collect()
     texts = dict(spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect())
