@@ -310,6 +310,11 @@ def test_one_copy_stays_with_null_and_repeated_ids(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(None, one), (7, two), (5, three)])
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, "123 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()] == [(1, "some words", None)]
+
+
 def test_checksums_of_shards(spark, sf0001):
     rows = shards.shard_documents(spark, sf0001).collect()
     texts = dict(spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect())
