@@ -150,7 +150,16 @@ def identifier_dictionary(docs: DataFrame, text: str = "text", size: int = 100_0
         .agg(F.sum("n").alias("n"), F.bit_or("texts").alias("texts"))
         .filter(F.bit_count("texts") >= least_texts)
     )
-    best = [r.identifier for r in usual.orderBy(F.desc("n"), "identifier").select("identifier").limit(size // 5).collect()]
+    usual = stored(usual.withColumn("level", F.floor(16 * F.log2("n"))), "usual-identifiers")
+    most = size // 5
+    # Every task would send its own best ones for the last sort, so rare identifiers are left out before it.
+    held, level = 0, None
+    for level, n in sorted((tuple(r) for r in usual.groupBy("level").agg(F.count(F.lit(1))).collect()), reverse=True):
+        held += n
+        if held >= most:
+            break
+    frequent = usual.filter(F.col("level") >= F.lit(level))
+    best = [r.identifier for r in frequent.orderBy(F.desc("n"), "identifier").select("identifier").limit(most).collect()]
     return " ".join(reversed(best)).encode()[-size:]
 
 
