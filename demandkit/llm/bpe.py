@@ -13,13 +13,14 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from demandkit.llm.frames import documents, mapped
-from demandkit.llm.words import pieces
+from demandkit.llm.word_table import WordTable
+from demandkit.llm.words import EXACT_CODES, pieces, placed_words
 
 NEVER = 1 << 40
 #: Parts from which on a merge is applied in all its places at once.
 LONG_WORD = 200
-#: Different words that a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Memory for the tokens of text parts that a worker has seen, and words beside it, before it starts anew.
+REMEMBERED_BYTES = 100_000_000
+REMEMBERED_WORDS = 100_000
+#: Bytes of text that are encoded together.
+PIECE_BYTES = 1_000_000
+WHITE_SPACE = " \t\n\x0b\f\r"
 #: Below this character, texts are in composed form and all versions of Unicode agree on letters.
 LATIN_END = "\u0250"
 WORD_FILE = "word_bpe_49k.json"
@@ -198,42 +204,40 @@ class SpeculativeEncoder:
 
 
 class TextEncoder:
-    """Encodes whole texts; remembers the tokens of words that it has seen."""
+    """Encodes whole texts; remembers the tokens of the parts between white space that it has seen."""
 
     def __init__(self, rules: Rules, encode_words: Callable[[list[str]], list[list[int]]]) -> None:
         self.rules, self.encode_words = rules, encode_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = WordTable()
         self.words: dict[str, list[int]] = {}
-        self.pool, self.starts, self.counts = array("I"), array("q"), array("q")
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        cut = [self.rules.cut(c.decode()) for c in chunks]
+    def _learn(self, numbers: np.ndarray, chunks: list[str]) -> None:
+        cut = [self.rules.cut(c) for c in chunks]
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {}
         new = list({w for parts in cut for w in parts if isinstance(w, str)} - self.words.keys())
         self.words.update(zip(new, self.encode_words(new)))
-        for chunk, parts in zip(chunks, cut):
-            self.known[chunk] = len(self.starts)
-            self.starts.append(len(self.pool))
-            for w in parts:
-                self.pool.extend(self.words[w] if isinstance(w, str) else [w])
-            self.counts.append(len(self.pool) - self.starts[-1])
-
-    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        tokens = [[t for w in parts for t in (self.words[w] if isinstance(w, str) else (w,))] for parts in cut]
+        counts = np.fromiter(map(len, tokens), np.int32, len(tokens))
+        self.known.add(numbers, np.fromiter(chain.from_iterable(tokens), np.uint32, int(counts.sum())), counts)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts one after another, and how many each has; a null is an empty text."""
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        chunks = [(t or "").encode().split() for t in texts]
-        flat = [c for own in chunks for c in own]
-        if new := list(set(flat) - self.known.keys()):
-            self._learn(new)
-        which = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
-        counts = np.array(self.counts, np.int64)[which]
-        before = np.concatenate([[0], np.cumsum(counts)])
-        at = np.repeat(np.array(self.starts, np.int64)[which] - before[:-1], counts) + np.arange(before[-1])
-        ends = np.cumsum([0, *map(len, chunks)])
-        return np.array(self.pool, np.uint32)[at], np.diff(before[ends])
+        if self.known.size > REMEMBERED_BYTES:
+            self.known = WordTable()
+        data, starts, numbers, firsts = placed_words(texts, EXACT_CODES)
+        numbers = np.maximum(numbers, np.uint64(1))
+        slots = self.known.find(numbers)
+        missing = np.flatnonzero(self.known.keys[slots] == 0)
+        if len(missing):
+            new, first = np.unique(numbers[missing], return_index=True)
+            ends = np.append(starts, len(data))
+            places = missing[first]
+            chunks = [data[a:b].tobytes().decode().rstrip(WHITE_SPACE) for a, b in zip(starts[places].tolist(), ends[places + 1].tolist())]
+            self._learn(new, chunks)
+            slots = self.known.find(numbers)
+        ids, at = self.known.tokens_at(slots)
+        return ids, np.diff(at[firsts])
 
 
 def tokenizer_content(path: str | None = None) -> str:
@@ -248,20 +252,31 @@ def _encoder(content: str) -> TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def _names(content: str) -> list[str]:
+def _names(content: str) -> pa.Array:
+    """The text of each token id; empty for an id that no token has."""
     rules = Rules(content)
     ids = {i: t for t, i in rules.vocab.items()} | {i: t for t, i in rules.special.items()}
-    return [ids.get(i, "") for i in range(max(ids) + 1)]
+    return pa.array([ids.get(i, "") for i in range(max(ids) + 1)], pa.string())
+
 
+def _spelled(ids: pa.ListArray, names: pa.Array) -> pa.Array:
+    """The tokens of each row with a space between; null for null ids."""
+    own = ids.flatten()
+    ends = pa.array(np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))]), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, names.take(own)), " ")
+    return pc.if_else(ids.is_valid(), joined, pa.scalar(None, pa.string()))
 
-def _encoding(text: str, content: Broadcast):
+
+def _encoding(text: str, content: Broadcast, spell: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(content.value)
+        encoder, names = _encoder(content.value), _names(content.value) if spell else None
         for batch in batches:
-            for piece in pieces(batch, text):
-                ids, counts = encoder(piece.column(text).to_pylist())
-                ends = pa.array(np.cumsum([0, *counts]), pa.int32())
-                yield piece.append_column("token_ids", pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))))
+            for piece in pieces(batch, text, PIECE_BYTES):
+                ids, counts = encoder(piece.column(text))
+                ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                own = pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32)))
+                piece = piece.append_column("token_ids", own)
+                yield piece.append_column("decoded", _spelled(own, names)) if spell else piece
 
     return encode
 
@@ -270,25 +285,26 @@ def _decoding(content: Broadcast):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = _names(content.value)
         for batch in batches:
-            texts = [" ".join(map(names.__getitem__, ids.values.to_pylist())) if ids.is_valid else None for ids in batch.column("token_ids")]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            yield batch.append_column("decoded", _spelled(batch.column("token_ids"), names))
 
     return decode
 
 
-def _schema(table: DataFrame, column: str, kind: str) -> str:
-    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema), f"{column} {kind}"])
+def _schema(table: DataFrame, *new: str) -> str:
+    return ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema), *new])
+
 
+def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None, decoded: bool = False) -> DataFrame:
+    """Add ``token_ids``, the tokens of each whole text; input columns with the new names are replaced.
 
-def encode(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
-    """Add ``token_ids``, the tokens of each whole text; an input column of this name is replaced.
+    With ``decoded``, also add what :func:`decode` gives for them, in the same pass over the texts.
 
     Equal to what the tokenizers library gives without special tokens around the text; special tokens
     written in the text count as such. A null or empty text has no tokens.
     """
-    docs = docs.drop("token_ids")
+    docs = docs.drop("token_ids", *["decoded"] * decoded)
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_content(tokenizer))
-    return mapped(docs, _encoding(text, content), _schema(docs, "token_ids", "array<int>"))
+    return mapped(docs, _encoding(text, content, decoded), _schema(docs, "token_ids array<int>", *["decoded string"] * decoded))
 
 
 def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -298,14 +314,13 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """
     encoded = encoded.drop("decoded")
     content = encoded.sparkSession.sparkContext.broadcast(tokenizer_content(tokenizer))
-    return mapped(encoded, _decoding(content), _schema(encoded, "decoded", "string"))
+    return mapped(encoded, _decoding(content), _schema(encoded, "decoded string"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the text they decode to."""
     ids = F.col("token_ids")
-    coded = encode(documents(spark, folder).select("doc_id", "text")).select("doc_id", "token_ids")
-    return decode(coded).select(
+    return encode(documents(spark, folder).select("doc_id", "text"), decoded=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from demandkit.llm.bpe import Rules, TextEncoder, tokenizer_content
+from demandkit.llm.bpe import PIECE_BYTES, Rules, TextEncoder, tokenizer_content
 from demandkit.llm.frames import documents, mapped, stored
 from demandkit.llm.words import pieces
 from demandkit.sources.tables import fresh_path
@@ -142,8 +142,8 @@ def _encoding(content: Broadcast, end_id: int):
         encoder = _encoder(content.value)
         number, held, doc_ids, ids, counts = 0, 0, [], [], []
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                flat, lengths = encoder(piece.column("text").to_pylist())
+            for piece in pieces(batch, "text", PIECE_BYTES):
+                flat, lengths = encoder(piece.column("text"))
                 ids.append(np.insert(flat, np.cumsum(lengths), end_id))
                 counts.append(lengths + 1)
                 doc_ids += piece.column("doc_id").to_pylist()
@@ -161,8 +161,8 @@ def _counting(text: str, content: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for batch in batches:
-            for piece in pieces(batch, text):
-                _, lengths = encoder(piece.column(text).to_pylist())
+            for piece in pieces(batch, text, PIECE_BYTES):
+                _, lengths = encoder(piece.column(text))
                 yield piece.append_column("n_tokens", pa.array(lengths + 1, pa.int64()))
 
     return count

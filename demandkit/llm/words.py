@@ -26,14 +26,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_codes() -> np.ndarray:
+def _byte_codes(fold: bool) -> np.ndarray:
     codes = mixed(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if fold:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     codes[[0x20, *range(0x09, 0x0E)]] = 0
     return codes
 
 
-_CODES = _byte_codes()
+_CODES = _byte_codes(fold=True)
+#: For words whose case matters.
+EXACT_CODES = _byte_codes(fold=False)
 _SPACE = _CODES == 0
 
 
@@ -60,8 +63,9 @@ def pieces(batch: pa.RecordBatch, text: str, most: int = PIECE_BYTES) -> Iterato
         start = end
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all texts one after another, and for each text (and the end) its first word's index."""
+def placed_words(texts: pa.Array, codes: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts; where each word starts in them; its number; and for each text (and the end) its
+    first word's index."""
     data, at = _bytes(texts)
     inside = ~_SPACE[data]
     begins = inside.copy()
@@ -70,9 +74,15 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[first_bytes] |= inside[first_bytes]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+        return data, starts, np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data), dtype=np.int64) - np.repeat(starts, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE | np.uint64(1), np.uint64))
-    values = np.add.reduceat(_CODES[data[starts[0] :]] * powers[place], starts - starts[0])
-    return mixed(values), np.searchsorted(starts, at)
+    values = np.add.reduceat(codes[data[starts[0] :]] * powers[place], starts - starts[0])
+    return data, starts, mixed(values), np.searchsorted(starts, at)
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts one after another, and for each text (and the end) its first word's index."""
+    _, _, values, firsts = placed_words(texts)
+    return values, firsts
