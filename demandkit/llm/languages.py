@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from demandkit.llm.counters import counted
-from demandkit.llm.frames import beside, documents, mapped
+from demandkit.llm.frames import beside, documents, mapped, stored
 from demandkit.llm.words import pieces
 
 FEATURES = 1 << 15
 _LONGEST = 3
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+#: Bytes of text that are looked at together; each takes about 60 bytes of memory.
+PIECE_BYTES = 1_000_000
 #: Brings TF-IDF weights, which shrink with a text's variety, near one.
 _GAIN = 100.0
 
@@ -43,7 +45,7 @@ def _runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_texts(batch: pa.RecordBatch, counters: np.ndarray) -> None:
     """Add one to each feature that a text has."""
-    for piece in pieces(batch, "text"):
+    for piece in pieces(batch, "text", PIECE_BYTES):
         runs, places = _runs(piece.column("text").to_pylist())
         for start, end in places.tolist():
             own = np.zeros(FEATURES, bool)
@@ -122,7 +124,7 @@ def _temperature(scores: np.ndarray, own: np.ndarray) -> float:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch, "text"):
+        for piece in pieces(batch, "text", PIECE_BYTES):
             runs, places = _runs(piece.column("text").to_pylist())
             found = [np.unique(runs[:, a:b], return_counts=True) for a, b in places.tolist()]
             yield pa.RecordBatch.from_arrays(
@@ -142,8 +144,12 @@ def train_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageMo
     total = int(having.max(initial=0))
     rarity = np.log((1 + total) / (1 + having)) + 1
 
-    mix = F.xxhash64("id")
-    ranked = labelled.select("id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(mix, "id")).alias("rank"))
+    # Only ids with hashes so low that about 1.3 * per_language of a language are left go to the exact ranking.
+    ids = stored(labelled.select("id", "lang", F.xxhash64("id").alias("mix")), "labelled-ids")
+    share = (1.3 * per_language + 50) / F.count(F.lit(1))
+    highest = stored(ids.groupBy("lang").agg((F.least(share, F.lit(1.0)) * 2.0**64 - 2.0**63).alias("highest")), "hash-limits")
+    low = ids.join(highest, "lang").filter(F.col("mix") <= F.col("highest"))
+    ranked = low.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("mix", "id")))
     chosen = ranked.filter(F.col("rank") <= per_language).select("id").distinct()
     sample = labelled.join(beside(chosen), "id").select("lang", "text")
     found = mapped(sample, _described, "lang string, features array<int>, counts array<float>").toArrow()
@@ -163,13 +169,12 @@ def train_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageMo
     return LanguageModel(languages, weights, fitted[-1] / warmth)
 
 
-def _predicted(model: Broadcast):
+def _predicted(text: str, model: Broadcast):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = np.array(model.value.languages, object)
         for batch in batches:
-            for piece in pieces(batch, "of_text"):
-                chances = model.value.probabilities(piece.column("of_text").to_pylist())
-                piece = piece.drop_columns("of_text")
+            for piece in pieces(batch, text, PIECE_BYTES):
+                chances = model.value.probabilities(piece.column(text).fill_null("").to_pylist())
                 piece = piece.append_column("lang_pred", pa.array(languages[chances.argmax(axis=1)], pa.string()))
                 yield piece.append_column("score", pa.array(chances.max(axis=1)))
 
@@ -186,8 +191,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "spoken boolean, lang_pred string, score double"])
-    asked = docs.select("*", spoken.alias("spoken"), F.coalesce(text, F.lit("")).alias("of_text"))
-    found = mapped(asked, _predicted(docs.sparkSession.sparkContext.broadcast(model)), schema)
+    asked = docs.select("*", spoken.alias("spoken"))
+    found = mapped(asked, _predicted(text, docs.sparkSession.sparkContext.broadcast(model)), schema)
     return found.withColumns(
         {"lang_pred": F.when(F.col("spoken"), F.col("lang_pred")).otherwise("und"), "score": F.when(F.col("spoken"), F.col("score")).otherwise(0.0)}
     ).drop("spoken")
