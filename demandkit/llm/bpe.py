@@ -36,9 +36,9 @@ NEVER = 1 << 40
 LONG_WORD = 200
 #: Memory for the tokens of text parts that a worker has seen, and words beside it, before it starts anew.
 REMEMBERED_BYTES = 100_000_000
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 30_000
 #: Bytes of text that are encoded together.
-PIECE_BYTES = 1_000_000
+PIECE_BYTES = 250_000
 WHITE_SPACE = " \t\n\x0b\f\r"
 #: Below this character, texts are in composed form and all versions of Unicode agree on letters.
 LATIN_END = "\u0250"
@@ -66,7 +66,7 @@ class Rules:
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.letters = _byte_letters()
         whole = Tokenizer.from_str(content)
-        self.normalizer, self.cutter = whole.normalizer, whole.pre_tokenizer
+        self.normalizer, self.cutter, self.model = whole.normalizer, whole.pre_tokenizer, whole.model
         self.suffix = model["end_of_word_suffix"]
         self.vocab: dict[str, int] = model["vocab"]
         self.merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]

@@ -25,7 +25,7 @@ FEATURES = 1 << 15
 _LONGEST = 3
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 #: Bytes of text that are looked at together; each takes about 60 bytes of memory.
-PIECE_BYTES = 1_000_000
+PIECE_BYTES = 250_000
 #: Brings TF-IDF weights, which shrink with a text's variety, near one.
 _GAIN = 100.0
 

@@ -18,7 +18,6 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
 from demandkit.llm.bpe import PIECE_BYTES, Rules, TextEncoder, tokenizer_content
 from demandkit.llm.frames import documents, mapped, stored
@@ -115,8 +114,8 @@ def decode_block(data: bytes, table: FrequencyTable, checkpoint: int = 0, checkp
 @lru_cache(maxsize=2)
 def _encoder(content: str) -> TextEncoder:
     """The tokenizers library's own model, asked once for each different word."""
-    model = Tokenizer.from_str(content).model
-    return TextEncoder(Rules(content), lambda words: [[t.id for t in model.tokenize(w)] for w in words])
+    rules = Rules(content)
+    return TextEncoder(rules, lambda words: [[t.id for t in rules.model.tokenize(w)] for w in words])
 
 
 def _segment(number: int, doc_ids: list, ids: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
