@@ -20,8 +20,9 @@ MAX_EPOCH_SECONDS = 253402300799
 WHITESPACE = " \t\n\r\f\u000b"
 # A plain or scientific decimal number; NaN, Infinity, 1d, 0x10 and letters are none.
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Exact type for whole numbers in scientific notation.
-NUMBER_TYPE = "decimal(38,10)"
+
+# Numbers in scientific notation: all of bigint's range, with 18 decimals.
+NUMBER_TYPE = "decimal(38,18)"
 
 
 def as_col(c: Column | str) -> Column:
@@ -41,14 +42,16 @@ def numeric_text(c: Column | str) -> Column:
 
 
 def whole_number(c: Column | str) -> Column:
-    """Text that holds a whole number (``1234`` or ``1234.0``) as bigint, else null.
+    """Text that holds a whole number (``1234``, ``1234.0`` or ``1.234e3``) as bigint, else null.
 
-    Plain numbers are judged by their digits, however many there are.
+    Plain numbers are judged by their digits, however many there are; scientific ones by 18 decimals, and
+    one too small for those is not taken for 0.
     """
     t = strip_ws(c)
     scientific = t.try_cast(NUMBER_TYPE)
+    lost = (scientific == 0) & (t.try_cast("double") != 0)
     return F.when(t.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.substring_index(t, ".", 1).try_cast("bigint")).when(
-        t.rlike("[eE]") & (scientific == F.floor(scientific)), scientific.try_cast("bigint")
+        t.rlike("[eE]") & (scientific == F.floor(scientific)) & ~lost, scientific.try_cast("bigint")
     )
 
 

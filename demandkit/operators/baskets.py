@@ -1,9 +1,8 @@
 """Co-purchase counts, frequent pairs, clearance candidates, bundles and surprise bags.
 
 Pairs come from a self-join of the distinct (order, item) edges on ``order_id``: each order's
-pairs are produced by the join and counted with map-side partial aggregation. An order with
-many lines only enlarges its own join partition, which adaptive execution splits when skewed;
-no order is ever collected into a single row. Where only some items matter (frequent pairs,
+pairs are produced by the join and counted with map-side partial aggregation. The pairs of a very large
+order are dealt out to many tasks; no order is ever collected into a single row. Where only some items matter (frequent pairs,
 bundles), the edges are pruned to those items before pairing, which loses nothing.
 """
 
@@ -12,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.operators.catalog import ATTACH_ITEM_NAMES_SQL, ITEM_NAMES_SQL
+from demandkit.operators.catalog import ITEM_NAMES_SQL
 from demandkit.operators.cleaning import ORDER_BASKETS_SQL
 from demandkit.operators.rankings import best_sellers_sql, slow_movers_sql
+from demandkit.sources.tables import fresh_path
 
 # Surprise-bag sizes: (name, initial, fewest items, most items, price, variety).
 BAG_SIZES = (
@@ -27,19 +27,64 @@ BUNDLE_DISCOUNT = 0.15
 MIN_POOL_FOR_BAGS = 5
 
 
-def _pairs(edges_a: DataFrame, edges_b: DataFrame) -> DataFrame:
-    a = edges_a.select("order_id", F.col("item_id").alias("item_id_a"))
-    b = edges_b.select("order_id", F.col("item_id").alias("item_id_b"))
-    return a.join(b, "order_id").filter(F.col("item_id_a") < F.col("item_id_b"))
+#: Items of an order from which on its pairs are found by several tasks.
+LARGE_ORDER = 2_000
 
 
-def copurchase_counts(baskets: DataFrame) -> DataFrame:
-    """Orders containing both items, per unordered pair ``item_id_a < item_id_b``."""
-    return (
-        _pairs(baskets, baskets)
-        .groupBy("item_id_a", "item_id_b")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("orders_together"))
+def sized_baskets(baskets: DataFrame) -> DataFrame:
+    """Add ``order_items``, how many items each order has, unless ``baskets`` has it."""
+    if "order_items" in baskets.columns:
+        return baskets
+    return baskets.withColumn("order_items", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+
+
+def store_baskets(baskets: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Store the edges in buckets by order, sorted, with each order's size.
+
+    Joins on ``order_id`` then read matching buckets side by side and need no shuffle. ``buckets`` is the
+    session's number of shuffle partitions by default.
+    """
+    spark = baskets.sparkSession
+    path = fresh_path(spark, "baskets")
+    name = "baskets_" + path.rsplit("-", 1)[1]
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = sized_baskets(baskets).repartition(count, "order_id")
+    rows.write.bucketBy(count, "order_id").sortBy("order_id").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def _pairs(edges: DataFrame, large: int = LARGE_ORDER) -> DataFrame:
+    """Every pair of items of each order, as item_id_a < item_id_b.
+
+    Usual orders are joined whole. The items of a larger order are dealt into blocks, and every pair of blocks
+    is a key of its own, so its pairs, whose number grows with the square of its size, spread over many tasks.
+    """
+    sized = sized_baskets(edges)
+    usual = sized.filter(F.col("order_items") <= large)
+    a = usual.select("order_id", F.col("item_id").alias("item_id_a"))
+    b = usual.select("order_id", F.col("item_id").alias("item_id_b"))
+    pairs = a.join(b, "order_id").filter(F.col("item_id_a") < F.col("item_id_b"))
+
+    blocks = F.ceil(F.col("order_items") / large).cast("int")
+    dealt = (
+        sized.filter(F.col("order_items") > large)
+        .select("order_id", "item_id", F.pmod(F.xxhash64("item_id"), blocks).cast("int").alias("block"), blocks.alias("blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("order_id", "item_id", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
     )
+    tile = ["order_id", "one", "two"]
+    # The rows lie together by order, which would do for the join but leave it to one task.
+    dealt = dealt.repartition(*tile)
+    left = dealt.select(*tile, F.col("item_id").alias("item_id_a"), F.col("block").alias("block_a"))
+    right = dealt.select(*tile, F.col("item_id").alias("item_id_b"), F.col("block").alias("block_b"))
+    across = (F.col("one") == F.col("two")) | (F.col("block_a") != F.col("block_b"))
+    tiled = left.join(right, tile).filter((F.col("item_id_a") < F.col("item_id_b")) & across)
+    return pairs.unionByName(tiled.select("order_id", "item_id_a", "item_id_b"))
+
+
+def copurchase_counts(baskets: DataFrame, large: int = LARGE_ORDER) -> DataFrame:
+    """Orders containing both items, per unordered pair ``item_id_a < item_id_b``."""
+    return _pairs(baskets, large).groupBy("item_id_a", "item_id_b").agg(F.count(F.lit(1)).cast("bigint").alias("orders_together"))
 
 
 def frequent_pairs(baskets: DataFrame, names: DataFrame, min_pairs: int = 50, n: int = 10) -> DataFrame:
@@ -265,7 +310,7 @@ QUALIFY rank <= 10
 """
 
 CLEARANCE_CANDIDATES_SQL = f"""
-WITH names AS ({ATTACH_ITEM_NAMES_SQL}),
+WITH names AS ({ITEM_NAMES_SQL}),
 sellers AS ({best_sellers_sql(10)}),
 slow AS ({slow_movers_sql(20)}),
 cands AS (

@@ -157,9 +157,9 @@ def filter_date_range(lines: DataFrame, start: str = "2022-01-01", end: str = "2
     return lines.filter((F.col("order_date") >= lo) & (F.col("order_date") < hi))
 
 
-def order_baskets(lines: DataFrame) -> DataFrame:
-    """Distinct ``(order_id, item_id)`` edges among clean lines."""
-    return lines.select("order_id", "item_id").distinct()
+def order_baskets(lines: DataFrame, *keys: str) -> DataFrame:
+    """Distinct ``(order_id, item_id)`` edges among clean lines, apart for each value of ``keys``."""
+    return lines.select("order_id", "item_id", *keys).distinct()
 
 
 # Reference SQL (DuckDB, over a view named pos_lines) stating what the cleaning computes.

@@ -48,22 +48,22 @@ def period_label(date_col: F.Column, period: str) -> F.Column:
 def resample_demand(lines: DataFrame, period: str = "W") -> DataFrame:
     """Total units per period over all items, every period from first to last present (0 if empty).
 
-    The calendar comes from the observed first and last label, so its size is bounded by the
-    sales span, not by the data volume.
+    Each period's row also gives the empty periods up to the next one, so the lines are read once. There
+    is one row for each period, few enough for a single task to order.
     """
     label = period_label(F.to_date("order_date"), period)
     totals = lines.groupBy(label.alias("period_end")).agg(_sum_quantity())
-    bounds = totals.agg(F.min("period_end").alias("lo"), F.max("period_end").alias("hi"))
+    following = totals.withColumn("next", F.lead("period_end").over(Window.orderBy("period_end")))
+    until = F.coalesce(F.date_sub("next", 1), F.col("period_end"))
     p = period.upper()
     if p == "M":
-        steps = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))
-        calendar = bounds.select(F.explode(steps).alias("m")).select(F.last_day("m").alias("period_end"))
+        months = F.sequence(F.trunc("period_end", "month"), F.trunc(until, "month"), F.expr("INTERVAL 1 MONTH"))
+        ends = F.filter(F.transform(months, F.last_day), lambda end: end <= until)
     else:
-        step = F.expr("INTERVAL 7 DAYS") if p == "W" else F.expr("INTERVAL 1 DAY")
-        calendar = bounds.select(F.explode(F.sequence("lo", "hi", step)).alias("period_end"))
-    return calendar.join(totals, "period_end", "left").select(
-        "period_end", F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity")
-    )
+        ends = F.sequence("period_end", until, F.expr("INTERVAL 7 DAYS" if p == "W" else "INTERVAL 1 DAY"))
+    filled = following.select(F.col("period_end").alias("sold"), "quantity", F.explode(ends).alias("period_end"))
+    units = F.when(F.col("period_end") == F.col("sold"), F.col("quantity")).otherwise(F.lit(0))
+    return filled.select("period_end", units.cast("bigint").alias("quantity"))
 
 
 def resample_demand_by_group(lines: DataFrame, period: str = "W", group_cols=("item_id",)) -> DataFrame:
@@ -109,11 +109,11 @@ def daily_totals(demand: DataFrame) -> DataFrame:
 def demand_history(demand: DataFrame, last_n_days: int = 90) -> DataFrame:
     """Daily totals for dates ``>= last date - N``, ascending, with ``rank`` 1 for the earliest.
 
-    Only the kept dates (at most N + 1 rows) reach the final single-partition ranking.
+    The last N + 1 dates with sales hold all of them, so no more than those reach the final ranking.
     """
-    totals = daily_totals(demand)
-    last = totals.agg(F.max("date")).scalar()
-    kept = totals.filter(F.col("date") >= F.date_sub(last, int(last_n_days)))
+    latest = daily_totals(demand).orderBy(F.desc("date")).limit(int(last_n_days) + 1)
+    last = F.max("date").over(Window.orderBy(F.desc("date")))
+    kept = latest.withColumn("last", last).filter(F.col("date") >= F.date_sub("last", int(last_n_days)))
     return kept.select(
         "date", "quantity", F.row_number().over(Window.orderBy("date")).alias("rank")
     )

@@ -50,6 +50,16 @@ def train_test_split(matrix: DataFrame, test_share: float = TEST_SHARE, seed: in
     return matrix.withColumn("is_test", bucket < F.lit(int(round(test_share * _HASH_BUCKETS))))
 
 
+def split_by_date(matrix: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """Adds ``is_test``: true on the latest ``test_share`` of the dates (rounded down), so tests lie in the future."""
+    dates = matrix.select("date").distinct()
+    latest = int(dates.count() * test_share + 1e-9)
+    if not latest:
+        return matrix.withColumn("is_test", F.lit(False))
+    first = dates.orderBy(F.desc("date")).limit(latest).agg(F.min("date")).first()[0]
+    return matrix.withColumn("is_test", F.col("date") >= F.lit(first))
+
+
 def _zero_filled(df: DataFrame, features) -> DataFrame:
     return df.fillna(0.0, subset=list(features))
 
@@ -214,6 +224,24 @@ def forecast_metrics(scores: DataFrame, models=ALL_MODELS) -> DataFrame:
     return agg.select("model", "mae", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
 
 
+def backtest(scores: DataFrame, demand: DataFrame, window: int = 14) -> DataFrame:
+    """Mean absolute error of every method on each item's scored rows, and the method with the smallest.
+
+    ``scores`` holds predictions for days that no model has seen. The moving average of a day is the mean of the
+    item's ``window`` demand rows before it. Ties go to the first method in the order of the columns.
+    """
+    before = Window.partitionBy("item_id").orderBy("date").rowsBetween(-window, -1)
+    average = demand.select("date", "item_id", F.avg(F.col("quantity").cast("double")).over(before).alias("moving_average"))
+    methods = (*ALL_MODELS, "moving_average")
+    errors = scores.join(average, ["date", "item_id"]).groupBy("item_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("test_days"),
+        F.sum("quantity").cast("bigint").alias("actual_units"),
+        *[F.avg(F.abs(F.col("quantity") - F.col(m))).alias(f"mae_{m}") for m in methods],
+    )
+    ranked = F.array(*[F.struct(F.col(f"mae_{m}").alias("mae"), F.lit(i).alias("place"), F.lit(m).alias("name")) for i, m in enumerate(methods)])
+    return errors.withColumn("best_method", F.array_min(ranked).getField("name"))
+
+
 def model_leaderboard(metrics: DataFrame) -> DataFrame:
     """Best model by lowest MAE and by highest R-squared, values rounded half-even to 4 decimals."""
     by_mae = metrics.orderBy("mae", "model").limit(1).select(

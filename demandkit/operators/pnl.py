@@ -105,6 +105,36 @@ def item_pnl(lp: DataFrame) -> DataFrame:
     )
 
 
+def unit_values(lp: DataFrame) -> DataFrame:
+    """Mean revenue and cost of one unit of each item over all its lines, whatever their title.
+
+    Both are null when an item's units add up to 0 or less.
+    """
+    totals = _exact_parts(lp).groupBy("item_id").agg(F.sum("quantity").alias("q"), F.sum("_rev").alias("r"), F.sum("_cost").alias("c"))
+    sold = F.when(F.col("q") > 0, F.col("q"))
+    return totals.select("item_id", (F.col("r").cast("double") / sold).alias("unit_price"), (F.col("c").cast("double") / sold).alias("unit_cost"))
+
+
+def bundle_profit(bundles: DataFrame, units: DataFrame) -> DataFrame:
+    """What each two-item bundle earns at its discount. Values that follow from an unknown one are null."""
+    for side in ("clear", "seller"):
+        own = units.select(
+            F.col("item_id").alias(f"{side}_item_id"), F.col("unit_price").alias(f"{side}_price"), F.col("unit_cost").alias(f"{side}_cost")
+        )
+        bundles = bundles.join(own, f"{side}_item_id", "left")
+    price = F.col("bundle_price")
+    return (
+        bundles.withColumn("list_price", F.col("clear_price") + F.col("seller_price"))
+        .withColumn("bundle_price", F.col("list_price") * (F.lit(1.0) - F.col("discount_pct") / 100.0))
+        .withColumn("cost", F.col("clear_cost") + F.col("seller_cost"))
+        .withColumn("profit", price - F.col("cost"))
+        .select(
+            "list_id", "bundle_id", "clear_item_id", "seller_item_id", "list_price", "bundle_price", "cost", "profit",
+            (F.col("profit") / F.when(price > 0, price) * 100.0).alias("margin_pct"),
+        )
+    )
+
+
 def _top(ip: DataFrame, n: int, *order) -> DataFrame:
     top = ip.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -9,7 +9,9 @@ from demandkit.functions.text import money_text, money_text_sql
 from demandkit.operators import kpis, pnl, rankings, sales
 from demandkit.operators import demand as dm
 from demandkit.operators.trends import week_over_week
+from demandkit.operators.trends import weekend_uplift as _weekend_uplift
 from demandkit.plans import common
+from demandkit.sources.tables import stored
 
 
 # Sales mix and timing -------------------------------------------------------------------------
@@ -54,11 +56,15 @@ def order_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sales.order_stats(common.clean_lines(spark, folder))
 
 
-def headline_facts_from(lines: DataFrame, demand: DataFrame, names: DataFrame) -> DataFrame:
+def headline_facts_from(lines: DataFrame, names: DataFrame) -> DataFrame:
     """One row of quick facts; each part is a scalar subquery over a one-row (or empty) result,
-    so a missing part gives nulls rather than no row. Units and distinct items come from the
-    daily demand table, whose totals equal those of the clean lines."""
+    so a missing part gives nulls rather than no row. The lines are read once: all parts start from
+    their totals by item, hour and channel."""
     spark = lines.sparkSession
+    hour = F.date_trunc("hour", "order_date").cast("timestamp_ntz").alias("order_date")
+    totals = lines.groupBy(hour, "item_id", "channel").agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("line_count"))
+    totals = stored(totals, "hourly-totals")
+    demand = dm.daily_demand(totals)
     best = (
         rankings.best_sellers(demand, names, 1)
         .select(F.struct("item_id", "item_name", "total_quantity"))
@@ -71,9 +77,10 @@ def headline_facts_from(lines: DataFrame, demand: DataFrame, names: DataFrame) -
         )
     ).scalar()
     days = demand.agg(F.countDistinct("date").cast("bigint")).scalar()
-    peak_hour = sales.hourly_demand(lines).filter("is_peak").select("hour").scalar()
-    peak_day = sales.weekday_demand(lines).filter("is_peak").select("day_name").scalar()
-    channel = sales.channel_mix(lines).filter("is_dominant").select("channel").scalar()
+    peak_hour = sales.hourly_demand(totals).filter("is_peak").select("hour").scalar()
+    peak_day = sales.weekday_demand(totals).filter("is_peak").select("day_name").scalar()
+    by_channel = totals.filter("channel is not null").groupBy("channel").agg(F.sum("line_count").alias("line_count"))
+    channel = by_channel.orderBy(F.desc("line_count"), "channel").limit(1).select("channel").scalar()
     return spark.range(1).select(
         best["item_id"].alias("best_seller_id"),
         best["item_name"].alias("best_seller_name"),
@@ -101,8 +108,7 @@ SELECT (SELECT item_id FROM best) AS best_seller_id, (SELECT item_name FROM best
 
 
 def headline_facts(spark: SparkSession, folder: str) -> DataFrame:
-    lines = common.clean_lines(spark, folder)
-    return headline_facts_from(lines, dm.daily_demand(lines), common.names(spark, folder))
+    return headline_facts_from(common.clean_lines(spark, folder), common.names(spark, folder))
 
 
 # Profit and loss ------------------------------------------------------------------------------
@@ -180,8 +186,8 @@ def waste_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _demand_and_prices(spark: SparkSession, folder: str):
-    """Daily demand and per-item price facts from one aggregation of the clean lines."""
-    item_day = dm.daily_demand(common.clean_lines(spark, folder), *kpis.line_price_facts())
+    """Daily demand and per-item price facts from one aggregation of the clean lines, read once."""
+    item_day = stored(dm.daily_demand(common.clean_lines(spark, folder), *kpis.line_price_facts()), "item-days")
     demand = item_day.select("date", "item_id", "quantity")
     prices = item_day.groupBy("item_id").agg(
         F.sum("price_sum").alias("price_sum"),
@@ -219,7 +225,8 @@ def revenue_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.inventory_alerts(inventory_efficiency(spark, folder), stockout_risk(spark, folder))
+    demand = stored(common.demand(spark, folder), "daily-demand")
+    return kpis.inventory_alerts(kpis.inventory_efficiency(kpis.waste_risk_tiers(demand)), kpis.stockout_risk(demand, 1.0))
 
 
 def percent_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,3 +239,7 @@ def weekly_percent_change_by_place(spark: SparkSession, folder: str) -> DataFram
     keys = ("item_id", "place_id")
     lines = common.clean_lines(spark, folder).filter(F.col("place_id").isNotNull())
     return week_over_week(dm.resample_demand_by_group(lines, "W", keys), keys)
+
+
+def weekend_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    return _weekend_uplift(common.demand(spark, folder))

@@ -5,48 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.operators import baskets as bk
-from demandkit.operators import catalog as cat
-from demandkit.operators import rankings
+from demandkit.operators import pnl, rankings, rules
 from demandkit.operators.cleaning import order_baskets
 from demandkit.operators.demand import daily_demand
 from demandkit.plans import common
+from demandkit.sources.tables import stored
 
 BUNDLE_SELLERS = 10
 SLOW_MOVER_CANDIDATES = 20
 
 
 def copurchase_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return bk.copurchase_counts(order_baskets(common.clean_lines(spark, folder)))
+    return bk.copurchase_counts(bk.store_baskets(order_baskets(common.clean_lines(spark, folder))))
 
 
 def frequent_pairs(spark: SparkSession, folder: str, min_pairs: int = 50, n: int = 10) -> DataFrame:
-    baskets = order_baskets(common.clean_lines(spark, folder))
+    baskets = bk.store_baskets(order_baskets(common.clean_lines(spark, folder)))
     return bk.frequent_pairs(baskets, common.names(spark, folder), min_pairs, n)
 
 
-def _inputs(spark: SparkSession, folder: str):
-    lines = common.clean_lines(spark, folder)
-    demand = daily_demand(lines)
-    catalog = common.catalog(spark, folder)
-    names = cat.catalog_names(catalog)
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return rules.association_rules(order_baskets(common.clean_lines(spark, folder)))
+
+
+def _sellers_and_candidates(spark: SparkSession, folder: str, demand: DataFrame) -> tuple[DataFrame, DataFrame]:
+    demand = stored(demand, "daily-demand")
+    names = common.names(spark, folder)
     sellers = rankings.best_sellers(demand, names, BUNDLE_SELLERS)
     slow = rankings.slow_movers(demand, names, SLOW_MOVER_CANDIDATES, 1.0)
-    # Items with demand rows are exactly the items with clean lines; deriving them from the
-    # demand table reuses its aggregation instead of scanning the lines again.
-    item_names = cat.attach_item_names(demand, catalog)
-    cands = bk.clearance_candidates(common.watchlist(spark, folder), slow, sellers, item_names)
-    return lines, sellers, cands
+    return sellers, bk.clearance_candidates(common.watchlist(spark, folder), slow, sellers, names)
 
 
 def clearance_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return _inputs(spark, folder)[2]
+    return _sellers_and_candidates(spark, folder, common.demand(spark, folder))[1]
 
 
-def smart_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    lines, sellers, cands = _inputs(spark, folder)
+def _bundles(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
+    sellers, cands = _sellers_and_candidates(spark, folder, daily_demand(lines))
     return bk.smart_bundles(cands, sellers, order_baskets(lines))
 
 
+def smart_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return _bundles(spark, folder, common.stored_lines(spark, folder, "order_id", "item_id", "order_date", "quantity"))
+
+
+def bundle_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each clearance bundle earns after its discount."""
+    lines = common.stored_lines(spark, folder, "id_item", "order_id", "item_id", "title", "order_date", "quantity", "price")
+    return pnl.bundle_profit(_bundles(spark, folder, lines), pnl.unit_values(pnl.line_pnl(lines)))
+
+
 def bundle_strength(spark: SparkSession, folder: str) -> DataFrame:
     return bk.bundle_strength(smart_bundles(spark, folder))
 

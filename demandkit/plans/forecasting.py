@@ -25,7 +25,7 @@ from demandkit.operators import rankings
 from demandkit.operators import replenishment as rp
 from demandkit.operators.forecast import moving_average_forecast as _moving_average
 from demandkit.plans import common
-from demandkit.sources.tables import fresh_path, output_path, table_path
+from demandkit.sources.tables import fresh_path, output_path, stored, table_path
 from demandkit.sources.versions import current_version, fingerprint, make_current, new_version
 
 
@@ -175,6 +175,23 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return mdl.model_leaderboard(forecast_metrics(spark, folder))
 
 
+def forecast_backtest(
+    spark: SparkSession, folder: str, forest: mdl.ForestParams = mdl.ForestParams(), boost: mdl.BoostParams = mdl.BoostParams()
+) -> DataFrame:
+    """Every forecast method's error per item on the latest fifth of the days, learned from the days before."""
+    demand = stored(common.demand(spark, folder), "daily-demand")
+    split = stored(mdl.split_by_date(stored(ft.model_matrix(demand, common.catalog(spark, folder)), "model-matrix")), "dated-split")
+    model, features = fit_on(split.filter(~F.col("is_test")), forest, boost)
+    return mdl.backtest(mdl.score(model, split.filter("is_test"), features), demand)
+
+
+def fit_on(train: DataFrame, forest: mdl.ForestParams, boost: mdl.BoostParams) -> tuple[PipelineModel, list[str]]:
+    """The three models and their features, all chosen, scaled and fitted on ``train`` alone."""
+    features = selected_features(mdl.feature_scores(train))
+    scale = [(r["feature"], r["mean"], r["std"]) for r in mdl.scale_parameters(train, features).collect()]
+    return mdl.fit_forecaster(train, features, scale, forest, boost), features
+
+
 def save_forecaster(f: Forecaster, metrics: DataFrame, path: str) -> None:
     """Write the pipeline (scaler and three models), the feature list and the metrics under ``path``."""
     spark = metrics.sparkSession

@@ -19,7 +19,7 @@ from demandkit.operators import kpis, pnl, sales
 from demandkit.operators.cleaning import clean_order_lines, order_baskets
 from demandkit.sources.exports import CSV_OPTIONS, CSV_READ_OPTIONS, dataset_exists
 from demandkit.sources.tables import type_item_catalog
-from demandkit.sources.versions import current_version
+from demandkit.sources.versions import CURRENT, current_version, read_note
 
 DATASETS = ("daily_demand", "item_catalog", "baskets", "summary", "history", "sales_analytics", "pnl", "kpis")
 DOCUMENTS = ("summary", "sales_analytics", "pnl", "kpis")
@@ -93,12 +93,22 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
         writer.parquet(path)
 
 
-def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str | list[str], fmt: str, schema: T.StructType) -> DataFrame:
     if fmt == "csv":
         return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
+
+
+def published_paths(spark: SparkSession, marts_dir: str, name: str) -> list[str]:
+    """The folders that hold a published dataset together, several where it is kept by month; none if it isn't there."""
+    root = marts_dir.rstrip("/")
+    kept = (read_note(spark, f"{root}/{CURRENT}") or {}).get("tables", {}).get(name)
+    if kept:
+        return [f"{root}/{folder}" for folder in kept]
+    path = f"{current_version(spark, root).rstrip('/')}/{name}"
+    return [path] if dataset_exists(spark, path) else []
 
 
 DEMAND_SCHEMA = T.StructType(
@@ -116,6 +126,19 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
+def publish_reports(
+    lines: DataFrame, demand: DataFrame, raw_columns: set[str], raw_catalog: DataFrame, out: str, table_format: str = "parquet"
+) -> None:
+    """Write the catalog, the history, the summary and the three reports, from stored clean lines and their demand."""
+    _write(type_item_catalog(raw_catalog), f"{out}/item_catalog", table_format)
+    _write(dm.recent_trading_days(demand), f"{out}/history", table_format)
+    spark = lines.sparkSession
+    dm.demand_summary(demand).coalesce(1).write.mode("overwrite").json(f"{out}/summary")
+    _document(spark, _sales_sections(lines, raw_columns)).coalesce(1).write.mode("overwrite").json(f"{out}/sales_analytics")
+    _document(spark, _pnl_sections(lines, f"{out}/_item_pnl")).coalesce(1).write.mode("overwrite").json(f"{out}/pnl")
+    _document(spark, _kpi_sections(lines, demand)).coalesce(1).write.mode("overwrite").json(f"{out}/kpis")
+
+
 def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str, table_format: str = "parquet") -> DataFrame:
     """Replace the eight datasets under ``out_dir``; returns (dataset, row_count) per dataset.
 
@@ -134,13 +157,8 @@ def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str, ta
     fmt = table_format
     _write(dm.daily_demand(lines), f"{out}/daily_demand", fmt)
     demand = _read(spark, f"{out}/daily_demand", fmt, DEMAND_SCHEMA)
-    _write(type_item_catalog(raw_catalog), f"{out}/item_catalog", fmt)
     _write(order_baskets(lines), f"{out}/baskets", fmt)
-    _write(dm.recent_trading_days(demand), f"{out}/history", fmt)
-    dm.demand_summary(demand).coalesce(1).write.mode("overwrite").json(f"{out}/summary")
-    _document(spark, _sales_sections(lines, raw_columns)).coalesce(1).write.mode("overwrite").json(f"{out}/sales_analytics")
-    _document(spark, _pnl_sections(lines, f"{out}/_item_pnl")).coalesce(1).write.mode("overwrite").json(f"{out}/pnl")
-    _document(spark, _kpi_sections(lines, demand)).coalesce(1).write.mode("overwrite").json(f"{out}/kpis")
+    publish_reports(lines, demand, raw_columns, raw_catalog, out, fmt)
 
     schemas = {"daily_demand": DEMAND_SCHEMA, "item_catalog": CATALOG_SCHEMA, "baskets": BASKETS_SCHEMA, "history": HISTORY_SCHEMA}
     counts = None
@@ -157,9 +175,8 @@ def publish_marts(raw_lines: DataFrame, raw_catalog: DataFrame, out_dir: str, ta
 
 def read_baskets(spark: SparkSession, marts_dir: str, table_format: str = "parquet") -> DataFrame:
     """Published baskets, or an empty (order_id, item_id) table when none were published."""
-    path = f"{current_version(spark, marts_dir).rstrip('/')}/baskets"
-    if dataset_exists(spark, path):
-        return _read(spark, path, table_format, BASKETS_SCHEMA)
+    if paths := published_paths(spark, marts_dir, "baskets"):
+        return _read(spark, paths, table_format, BASKETS_SCHEMA)
     return spark.createDataFrame([], BASKETS_SCHEMA)
 
 
@@ -168,16 +185,15 @@ def read_marts(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(daily demand, typed catalog, baskets): published copies when demand and catalog both
     exist, otherwise both derived from the raw tables."""
-    base = current_version(spark, marts_dir).rstrip("/")
-    demand_path, catalog_path = f"{base}/daily_demand", f"{base}/item_catalog"
-    if dataset_exists(spark, demand_path) and dataset_exists(spark, catalog_path):
+    demand_paths, catalog_paths = (published_paths(spark, marts_dir, name) for name in ("daily_demand", "item_catalog"))
+    if demand_paths and catalog_paths:
         try:
             return (
-                _read(spark, demand_path, table_format, DEMAND_SCHEMA),
-                _read(spark, catalog_path, table_format, CATALOG_SCHEMA),
-                read_baskets(spark, base, table_format),
+                _read(spark, demand_paths, table_format, DEMAND_SCHEMA),
+                _read(spark, catalog_paths, table_format, CATALOG_SCHEMA),
+                read_baskets(spark, marts_dir, table_format),
             )
         except AnalysisException:
             pass
     lines = clean_order_lines(raw_lines)
-    return dm.daily_demand(lines), type_item_catalog(raw_catalog), read_baskets(spark, base, table_format)
+    return dm.daily_demand(lines), type_item_catalog(raw_catalog), read_baskets(spark, marts_dir, table_format)

@@ -83,3 +83,14 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def output_path(spark: SparkSession, name: str) -> str:
     """Where a job's output ``name`` is kept when the caller names no folder: the same on every run."""
     return f"{work_root(spark)}/published/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Later steps start from the written table: it is computed once however many of them use it, and a lost
+    executor only reads files again.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

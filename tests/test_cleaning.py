@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from demandkit.functions.parsing import parse_order_time, epoch_seconds_to_timestamp
+from demandkit.functions.parsing import epoch_seconds_to_timestamp, parse_order_time, truncated_quantity, whole_number
 from demandkit.operators.cleaning import clean_order_lines, filter_date_range, order_baskets, quarantine_order_lines
 from demandkit.sources.tables import type_item_catalog
 from tests.builders import catalog, pos_lines
@@ -146,3 +146,13 @@ def test_numbers_keep_all_their_digits(spark):
     assert [r.n for r in got] == [1e30, 0.123456789012, 0.99999999999, 1234.00000000001, 1234.0, -1.5, None]
     assert [r.q for r in got][1:] == [0, 0, 1234, 1234, -1, 0]
     assert [r.w for r in got][1:] == [None, None, None, 1234, None, None]
+
+
+def test_scientific_notation_is_not_rounded(spark):
+    cases = {
+        "1.00000000001e0": (None, 1), "1e-11": (None, 0), "9.99999999999e-1": (None, 0), "12.340e2": (1234, 1234), "-1.5E1": (-15, -15),
+        "0e0": (0, 0), "1e30": (None, 0), "1e-40": (None, 0), "0.000000000000000000000001e24": (1, 1), "9223372036854775807e0": (2**63 - 1, 2**63 - 1),
+        "-129e-1": (None, -12), "1e": (None, 0), "e5": (None, 0),
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: (r.w, r.q) for r in df.select("t", whole_number("t").alias("w"), truncated_quantity("t").alias("q")).collect()} == cases
