@@ -10,22 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from demandkit.sources.tables import fresh_path, read_table
+from demandkit.sources.tables import read_table, stored
 
 
-def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents")
-
+__all__ = ["beside", "documents", "let", "mapped", "numbered", "stored", "unpacked"]
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
 
-    This cuts the lineage: what follows reads the table again after a lost executor instead of
-    computing it anew, and small tables get a true size, so Spark broadcasts them only if they fit.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
