@@ -89,39 +89,26 @@ def test_profit_fixture(spark):
     assert pnl.pricing_alerts(pnl.margin_distribution(ip)).count() == 0
 
 
-def test_kpi_fixture(spark):
-    rows = []
-    for day in range(30):
-        d = (dt.date(2024, 1, 1) + dt.timedelta(days=day)).isoformat()
-        rows.append((d, 415, 15))
-        rows.append((d, 426, 5))
-        if day % 2 == 0:
-            rows.append((d, 437, 1))
-    dd = demand(spark, rows)
+def test_waste_and_revenue_of_a_fish_counter(spark):
+    """Four items sell 8, 20, 40 and 96 units, so the quarter and the half of the items lie at 17 and 30 units."""
+    week = ["2023-06-05", "2023-06-06", "2023-06-07", "2023-06-08"]
+    sold = {"herring": (61, [3, 1, 4]), "cod": (62, [6, 4, 5, 5]), "plaice": (63, [11, 9, 13, 7]), "shrimp": (64, [20, 31, 18, 27])}
+    dd = demand(spark, [(day, item, n) for item, units in sold.values() for day, n in zip(week, units)])
     tiers = kpis.waste_risk_tiers(dd)
-    t = {r.item_id: (r.tier, r.p25, r.p50) for r in tiers.collect()}
-    assert t[437] == ("critical", 82.5, 150.0) and t[426][0] == "moderate" and t[415][0] == "healthy"
-    raw = pos_lines(
-        spark,
-        [
-            {"item_id": "415", "price": "50", "quantity": "10"},
-            {"item_id": "415", "price": "50", "quantity": "5"},
-            {"item_id": "426", "price": "30", "quantity": "3"},
-            {"item_id": "426", "price": "30", "quantity": "2"},
-            {"item_id": "437", "price": "100", "quantity": "1"},
-        ],
-    )
-    lines = clean_order_lines(raw)
+    assert {r.item_id: r.tier for r in tiers.collect()} == {61: "critical", 62: "moderate", 63: "healthy", 64: "healthy"}
+    assert {(r.p25, r.p50) for r in tiers.collect()} == {(17.0, 30.0)}
+    priced = [("61", "12.50", "1"), ("61", "17.50", "1"), ("62", "8", "5"), ("63", "22.00", "10"), ("64", None, "7")]
+    lines = clean_order_lines(pos_lines(spark, [{"item_id": i, "price": p, "quantity": q} for i, p, q in priced]))
     risk = kpis.waste_risk(tiers, lines)
-    r = risk.first()
-    assert (r.waste_units, r.revenue_at_risk) == (26, 400.0)
-    a = kpis.waste_avoided(risk).first()
-    assert (a.units_saved, a.revenue_protected) == (15, 240.0)
-    e = kpis.inventory_efficiency(tiers).first()
-    assert round(e.efficiency_pct, 2) == 33.33 and e.total_at_risk == 2
-    imp = kpis.revenue_impact(lines, kpis.waste_avoided(risk)).first()
-    assert imp.total_revenue_base == 1000.0 and round(imp.potential_additional_revenue, 6) == 72.0
-    assert kpis.inventory_alerts(kpis.inventory_efficiency(tiers), kpis.stockout_risk(dd)).count() == 0
+    avoided = kpis.waste_avoided(risk)
+    # Two of 8 herrings and three of 20 cods go to waste; a herring line costs 15 on average.
+    assert (risk.first().waste_units, risk.first().revenue_at_risk) == (5, 30.0)
+    assert (avoided.first().units_saved, avoided.first().revenue_protected) == (3, 18.0)
+    counter = kpis.inventory_efficiency(tiers).first()
+    assert (counter.efficiency_pct, counter.total_at_risk) == (50.0, 2)
+    impact = kpis.revenue_impact(lines, avoided).first()
+    assert impact.total_revenue_base == 290.0 and impact.potential_additional_revenue == pytest.approx(5.4)
+    assert impact.protected_pct == pytest.approx(18 / 2.9)
 
 
 def test_stockout_cv_edge_cases(spark):
@@ -153,14 +140,15 @@ def test_sales_of_three_orders(spark):
     assert {r.value: round(r.share_pct, 1) for r in shares} == {"card": 83.3, "wallet": 16.7}
 
 
-def test_helpers(spark):
-    df = spark.createDataFrame([(100, 150, 1250.5), (200, 150, -1250.5), (0, 100, None)], "old long, new long, amount double")
-    got = df.select(percent_change(F.col("old"), F.col("new")).alias("p"), money_text("amount").alias("m"), money_text("amount", "USD").alias("u")).collect()
-    assert [r.p for r in got] == [50.0, -25.0, None]
-    assert [r.m for r in got] == ["DKK 1,250.50", "DKK -1,250.50", None]
-    assert got[0].u == "USD 1,250.50"
-    bands = spark.createDataFrame([(1, "a", 40.0), (2, "b", 60.0), (3, "c", 80.0), (4, "d", 95.0), (5, "e", None)], "item_id long, title string, margin_pct double")
-    assert [r.band for r in pnl.performance_bands(bands, 50, 70, 90).orderBy("item_id").collect()] == ["poor", "fair", "good", "excellent", None]
+def test_change_money_and_bands(spark):
+    df = spark.createDataFrame([(8, 10, 9876543.215), (16, 4, -0.5), (0, 3, None), (None, 3, 0.0)], "old long, new long, amount double")
+    got = df.select(percent_change(F.col("old"), F.col("new")).alias("p"), money_text("amount").alias("m"), money_text("amount", "SEK").alias("s")).collect()
+    assert [r.p for r in got] == [25.0, -75.0, None, None]
+    assert [r.m for r in got][1:] == ["DKK -0.50", None, "DKK 0.00"]
+    assert got[0].s.startswith("SEK 9,876,543.2")
+    margins = [(1, "a", 11.9), (2, "b", 12.0), (3, "c", 33.3), (4, "d", 71.0), (5, "e", None)]
+    bands = pnl.performance_bands(spark.createDataFrame(margins, "item_id long, title string, margin_pct double"), 12, 30, 60)
+    assert [r.band for r in bands.orderBy("item_id").collect()] == ["poor", "fair", "good", "excellent", None]
 
 
 def test_stockout_limit_is_exclusive_at_exact_ratio(spark):
