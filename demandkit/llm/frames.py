@@ -12,7 +12,6 @@ from pyspark.sql.window import Window
 
 from demandkit.sources.tables import read_table, stored
 
-
 __all__ = ["beside", "documents", "let", "mapped", "numbered", "stored", "unpacked"]
 
 
