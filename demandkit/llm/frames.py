@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -51,7 +52,23 @@ def beside(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= most_rows else table
 
 
+def _release() -> None:
+    """Give memory that Python no longer uses back to the system, where its C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def mapped(table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` whose Python workers find this library where the driver has it, installed or not."""
+    """``mapInArrow`` whose Python workers find this library where the driver has it, installed or not.
+
+    Workers wait for further tasks, of other operators too, so each task releases the memory that it has freed.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release()
+
     table.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
-    return table.mapInArrow(function, schema)
+    return table.mapInArrow(task, schema)
