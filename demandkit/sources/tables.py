@@ -89,8 +89,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps start from the written table: it is computed once however many of them use it, and a lost
-    executor only reads files again.
+    executor only reads files again. Zstandard keeps texts about a third smaller than the default.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
