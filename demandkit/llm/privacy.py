@@ -167,11 +167,12 @@ def private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
 
     Spans are structs of start, rank, end and kind; terms have the kinds term (to generalise) and
     removed_term. Terms count where the entity that they reveal is in the same document. A null text has
-    no spans; a row without an id gets no term spans. Rows with the same id share their terms.
+    no spans. Rows with the same id share their terms, and so do rows without an id that have the same text.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
+    own_key = F.coalesce(F.col(doc_id).cast("string"), F.concat(F.lit("text "), F.xxhash64(whole).cast("string")))
     telling = stored(disclosing_terms(docs, text, **limits), "disclosing-terms")
-    entities = docs.select(F.col(doc_id).alias("of_doc"), whole.alias("text")).filter(F.col("text").rlike("[0-9@]"))
+    entities = docs.select(own_key.alias("of_doc"), whole.alias("text")).filter(F.col("text").rlike("[0-9@]"))
     entities = entities.select(
         "of_doc", F.explode(F.transform(entity_spans(F.col("text")), lambda s: _entity(F.col("text"), s))).alias("entity")
     )
@@ -196,7 +197,7 @@ def private_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     every = F.concat(entity_spans(whole), term_spans("generalise", 4, "term"), term_spans("remove", 5, "removed_term"))
     return (
         docs.drop("spans")
-        .join(by_doc, F.col(doc_id) == F.col("of_doc"), "left")
+        .join(by_doc, own_key == F.col("of_doc"), "left")
         .withColumn("spans", F.when(F.col("of_doc").isNull(), entity_spans(whole)).otherwise(F.sort_array(every)))
         .drop("of_doc", "generalise", "remove")
     )

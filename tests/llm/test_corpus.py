@@ -165,6 +165,21 @@ def _term_spans(spark, texts):
     return [{r["text"][s.start : s.end] for s in r["spans"] if "term" in s.kind} for r in privacy.private_spans(table).orderBy("doc_id").collect()]
 
 
+def test_rows_without_an_id_lose_their_disclosing_terms(spark):
+    """Four made-up letters name the owner of an address; two of them have no id."""
+    letters = [f"dear Zaphodina your parcel number {'abcd'[i]} is here write to zed@example.org" for i in range(4)]
+    others = [f"nothing to see in text {chr(97 + i)}{chr(98 + i)}" for i in range(24)]
+    rows = [(i if i % 2 else None, t) for i, t in enumerate(letters)] + [(100 + i, t) for i, t in enumerate(others)]
+    found = privacy.private_spans(spark.createDataFrame(rows, "doc_id long, text string")).filter("text like 'dear%'").collect()
+    assert len(found) == 4
+    assert all("Zaphodina" in {r.text[s.start : s.end] for s in r.spans if "term" in s.kind} for r in found)
+
+
+def test_more_counters_change_no_group(spark, docs):
+    few, many = (near_copies.near_copies(docs, counter_bits=bits).collect() for bits in (10, 20))
+    assert sorted(few) == sorted(many)
+
+
 def test_copies_do_not_hide_disclosing_terms(spark):
     # The name and address are made up for this test.
     letters = [f"Number {x} by Quillfeather, mail qf@example.org now" for x in ("one", "two", "three")]
