@@ -35,8 +35,8 @@ NEVER = 1 << 40
 #: Parts from which on a merge is applied in all its places at once.
 LONG_WORD = 200
 #: Memory for the tokens of text parts that a worker has seen, and words beside it, before it starts anew.
-REMEMBERED_BYTES = 80_000_000
-REMEMBERED_WORDS = 30_000
+REMEMBERED_BYTES = 160_000_000
+REMEMBERED_WORDS = 150_000
 #: Bytes of text that are encoded together.
 PIECE_BYTES = 250_000
 WHITE_SPACE = " \t\n\x0b\f\r"
