@@ -165,16 +165,16 @@ def order_baskets(lines: DataFrame, *keys: str) -> DataFrame:
 # Reference SQL (DuckDB, over a view named pos_lines) stating what the cleaning computes.
 
 
-def _sql_strip(x: str) -> str:
+def sql_strip(x: str) -> str:
     return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 
 
-def _sql_number(x: str) -> str:
+def sql_number(x: str) -> str:
     return rf"(CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({x} AS DOUBLE) END)"
 
 
 def _sql_whole(x: str) -> str:
-    n = _sql_number(x)
+    n = sql_number(x)
     return (
         f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) "
         f"WHEN abs({n}) < 9e18 AND {n} = trunc({n}) THEN CAST({n} AS BIGINT) END)"
@@ -182,7 +182,7 @@ def _sql_whole(x: str) -> str:
 
 
 def _sql_quantity(x: str) -> str:
-    n = _sql_number(x)
+    n = sql_number(x)
     return (
         f"COALESCE(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END, "
         f"CASE WHEN abs({n}) < 9e18 THEN CAST(trunc({n}) AS BIGINT) END, 0)"
@@ -202,16 +202,16 @@ def _sql_time(x: str) -> str:
 
 TYPED_LINES_SQL = f"""
 SELECT id_item, order_id,
-  {_sql_whole(_sql_strip('item_id'))} AS item_id,
-  {_sql_whole(_sql_strip('place_id'))} AS place_id,
+  {_sql_whole(sql_strip('item_id'))} AS item_id,
+  {_sql_whole(sql_strip('place_id'))} AS place_id,
   title,
-  {_sql_quantity(_sql_strip('quantity'))} AS quantity,
-  {_sql_number(_sql_strip('price'))} AS price,
-  {_sql_number(_sql_strip('cost'))} AS cost,
-  {_sql_number(_sql_strip('total_amount'))} AS total_amount,
-  {_sql_time(_sql_strip('created_order'))} AS order_date,
+  {_sql_quantity(sql_strip('quantity'))} AS quantity,
+  {sql_number(sql_strip('price'))} AS price,
+  {sql_number(sql_strip('cost'))} AS cost,
+  {sql_number(sql_strip('total_amount'))} AS total_amount,
+  {_sql_time(sql_strip('created_order'))} AS order_date,
   status_order, type, channel, payment_method, source,
-  COALESCE(lower({_sql_strip('status_order')}) = 'closed', false) AS is_closed,
+  COALESCE(lower({sql_strip('status_order')}) = 'closed', false) AS is_closed,
   created_order AS raw_created_order, item_id AS raw_item_id
 FROM pos_lines
 """
@@ -231,12 +231,12 @@ FROM ({TYPED_LINES_SQL}) typed
 WHERE order_date IS NULL OR NOT is_closed OR item_id IS NULL
 """
 
-ORDER_TIMES_SQL = f"SELECT id_item, created_order, {_sql_time(_sql_strip('created_order'))} AS order_date FROM pos_lines"
+ORDER_TIMES_SQL = f"SELECT id_item, created_order, {_sql_time(sql_strip('created_order'))} AS order_date FROM pos_lines"
 
 EPOCH_TIMES_SQL = (
-    f"SELECT id_item, created_order, CASE WHEN regexp_full_match({_sql_strip('created_order')}, '[0-9]+') "
-    f"AND TRY_CAST({_sql_strip('created_order')} AS BIGINT) <= 253402300799 "
-    f"THEN make_timestamp(TRY_CAST({_sql_strip('created_order')} AS BIGINT) * 1000000) END AS epoch_time FROM pos_lines"
+    f"SELECT id_item, created_order, CASE WHEN regexp_full_match({sql_strip('created_order')}, '[0-9]+') "
+    f"AND TRY_CAST({sql_strip('created_order')} AS BIGINT) <= 253402300799 "
+    f"THEN make_timestamp(TRY_CAST({sql_strip('created_order')} AS BIGINT) * 1000000) END AS epoch_time FROM pos_lines"
 )
 
 DATE_RANGE_SQL = f"""
@@ -247,6 +247,6 @@ WHERE CAST(order_date AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2022-03-31'
 ORDER_BASKETS_SQL = f"SELECT DISTINCT order_id, item_id FROM ({CLEAN_LINES_SQL}) c"
 
 ITEM_CATALOG_SQL = f"""
-SELECT {_sql_whole(_sql_strip('item_id'))} AS item_id, item_name, CAST(order_count AS BIGINT) AS order_count
+SELECT {_sql_whole(sql_strip('item_id'))} AS item_id, item_name, CAST(order_count AS BIGINT) AS order_count
 FROM item_catalog
 """
