@@ -1,14 +1,17 @@
-"""Bigram language model of a corpus in compact tries, and the probability it gives every text.
+"""Trigram language model of a corpus in compact tries, and the probability it gives every text.
 
-The model smooths the counts of word pairs with those of single words (a Dirichlet prior):
+The model smooths the counts of longer word runs with those of shorter ones (Dirichlet priors):
 
-    P(w | v) = (count(v, w) + prior * P(w)) / (count(v) + prior),   P(w) = (count(w) + 1) / (tokens + kinds + 1)
+    P(w)       = (count(w) + 1) / (tokens + kinds + 1)
+    P(w | v)   = (count(v, w) + prior * P(w)) / (count(v) + prior)
+    P(w | u v) = (count(u, v, w) + far_prior * P(w | v)) / (count(u, v) + far_prior)
 
-Numerator and denominator are separate terms of a text's logarithm: the one belongs to w and its
-predecessor, the other to v alone, and each word is a predecessor once. Tries are therefore rooted at
-the word itself, with its predecessors below, and one shuffle by word brings counts and all
-questions about them together. Words that make up more than a millionth of the corpus (at most a
-million words) are sent to all tasks with their counts, and their pairs are spread by predecessor.
+The last line holds where v is frequent; a rare v says enough by itself. The farther word u is known by
+one of 65,536 classes, which saves half of its space. Numerator and denominator are separate terms of a text's
+logarithm: the one belongs to w and the words before it, the other to v and the word before that, and each word is a
+predecessor once. Tries are therefore rooted at the word itself, with its predecessors below, and one shuffle by
+word brings counts and all questions about them together. Words that make up more than a millionth of the corpus (at
+most a million words) are sent to all tasks with their counts, and their runs are spread by predecessor.
 """
 
 from __future__ import annotations
@@ -27,8 +30,7 @@ from demandkit.llm.words import hashed_words, mixed, pieces
 
 #: The end of a text, which counts as a word, and its start, which is only a predecessor.
 END, START = np.uint64(0x5E4D0FE4D), np.uint32(0x57A2)
-FREQUENT_SHARE = 1e-6
-_WORK = "bucket int, piece long, words binary, runs binary, before binary, texts binary, copies binary, doc_ids array<long>, of_text array<int>, n_tokens array<long>, held_out array<boolean>"
+_WORK = "bucket int, piece long, words binary, runs binary, before binary, farther binary, texts binary, copies binary, doc_ids array<long>, of_text array<int>, n_tokens array<long>, held_out array<boolean>"
 _SUMS = "piece long, at binary, model binary, base binary, known binary, doc_ids array<long>, of_text array<int>, n_tokens array<long>, held_out array<boolean>"
 
 
@@ -136,6 +138,7 @@ class _Totals:
     counts: np.ndarray
     buckets: int
     prior: float
+    far_prior: float
 
     def frequent_counts(self, words: np.ndarray) -> np.ndarray:
         """Count of each frequent word, -1 for others."""
@@ -144,6 +147,14 @@ class _Totals:
         at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
         return np.where(self.frequent[at] == words, self.counts[at], -1)
 
+    def predecessor_counts(self, before: np.ndarray) -> np.ndarray:
+        """The same for predecessors, which are known by the upper 32 bits of their numbers."""
+        if not len(self.frequent):
+            return np.full(len(before), -1)
+        numbers = (self.frequent >> np.uint64(32)).astype(np.uint32)
+        at = np.minimum(np.searchsorted(numbers, before), len(numbers) - 1)
+        return np.where(numbers[at] == before, self.counts[at], -1)
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words of all texts, each followed by the end mark, and where each text begins."""
@@ -162,6 +173,11 @@ def _bytes(*arrays: np.ndarray) -> list[bytes]:
     return [a.tobytes() for a in arrays]
 
 
+def _class(before: np.ndarray) -> np.ndarray:
+    """The class by which a word two places ahead is known."""
+    return (before >> np.uint32(16)).astype(np.uint16)
+
+
 def _dealt(totals: Broadcast):
     """Cut each piece of the corpus into its words' buckets; equal texts of a piece go as one."""
 
@@ -183,21 +199,24 @@ def _dealt(totals: Broadcast):
                 before = np.empty(len(words), np.uint32)
                 before[1:] = words[:-1] >> np.uint64(32)
                 before[first[:-1]] = START
+                farther = np.zeros(len(words), np.uint16)
+                farther[1:] = _class(before[:-1])
+                farther[first[:-1]] = 0
                 texts = np.repeat(of_text, sizes)[keep].astype(np.uint32)
-                words, before = words[keep], before[keep]
-                key = np.where(shared.frequent_counts(words) < 0, words, mixed(words ^ before.astype(np.uint64)))
+                words, before, farther = words[keep], before[keep], farther[keep]
+                key = np.where(shared.frequent_counts(words) < 0, words, mixed(words ^ _class(before).astype(np.uint64)))
                 bucket = (key % np.uint64(shared.buckets)).astype(np.int32)
                 order = np.lexsort((words, bucket))
-                words, before, texts, bucket = words[order], before[order], texts[order], bucket[order]
+                words, before, farther, texts, bucket = (x[order] for x in (words, before, farther, texts, bucket))
                 small = texts.astype(np.uint16) if len(once) < 1 << 16 else texts
                 cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
                 rows = []
                 for a, b in zip(cuts, cuts[1:]):
                     starts = np.append(np.flatnonzero(np.diff(words[a:b], prepend=~words[a])), b - a)
-                    parts = _bytes(words[a:b][starts[:-1]], np.diff(starts).astype(np.uint32), before[a:b], small[a:b], copies)
+                    parts = _bytes(words[a:b][starts[:-1]], np.diff(starts).astype(np.uint32), before[a:b], farther[a:b], small[a:b], copies)
                     rows.append((int(bucket[a]), number, *parts, None, None, None, None))
                 known = (piece.column("doc_id").to_pylist(), of_text.tolist(), sizes.tolist(), held.tolist())
-                rows.append((number % shared.buckets, number, None, None, None, None, None, *known))
+                rows.append((number % shared.buckets, number, *[None] * 6, *known))
                 schema = schema or _arrow(_WORK)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                 number += 1
@@ -211,6 +230,13 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(n, pa.list_(kinds[k[6:-1]]) if k.startswith("array") else kinds[k]) for n, k in fields])
 
 
+def _trie(roots: np.ndarray, of_root: np.ndarray, before: np.ndarray, counts: np.ndarray, smoothing: np.ndarray) -> WordTrie:
+    """The trie of all runs that occur in training, opened from its stored form; runs are sorted by root and predecessor."""
+    seen = np.flatnonzero(counts)
+    own, starts = np.unique(of_root[seen], return_index=True)
+    return WordTrie.open(WordTrie.build(roots[own], starts, before[seen], counts[seen] + smoothing[seen]).to_bytes())
+
+
 def _scored(totals: Broadcast):
     """Build the trie of one bucket after another and ask it all questions about its words."""
     schema = _arrow(_SUMS)
@@ -227,23 +253,39 @@ def _scored(totals: Broadcast):
         before = np.concatenate([np.frombuffer(r["before"], np.uint32) for r in rows])
         key = (np.repeat(of_head, runs).astype(np.uint64) << np.uint64(32)) | before
         pairs, of_pair = np.unique(key, return_inverse=True)
-        del key, before, texts
-        pair_counts = np.bincount(of_pair, weights=np.concatenate(copies)[text], minlength=len(pairs))
-        pair_word = (pairs >> np.uint64(32)).astype(np.int64)
+        farther = np.concatenate([np.frombuffer(r["farther"], np.uint16) for r in rows])
+        triples, of_triple = np.unique((of_pair.astype(np.uint64) << np.uint64(16)) | farther, return_inverse=True)
+        del key, before, texts, farther
+        weight = np.concatenate(copies)[text]
+        pair_counts = np.bincount(of_pair, weights=weight, minlength=len(pairs))
+        triple_counts = np.bincount(of_triple, weights=weight, minlength=len(triples))
+        pair_word, near = (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32)
         counts = shared.frequent_counts(words)
         counts = np.where(counts < 0, np.bincount(pair_word, weights=pair_counts, minlength=len(words)), counts)
         single = shared.prior * (counts + 1) / (shared.tokens + shared.kinds + 1)
 
-        seen = np.flatnonzero(pair_counts)
-        own, starts = np.unique(pair_word[seen], return_index=True)
-        weights = pair_counts[seen] + single[pair_word[seen]]
-        trie = WordTrie.open(WordTrie.build(words[own], starts, pairs[seen].astype(np.uint32), weights).to_bytes())
-        found = trie.find(words[pair_word], pairs.astype(np.uint32))
+        trie = _trie(words, pair_word, near, pair_counts, single[pair_word])
+        found = trie.find(words[pair_word], near)
         found = np.where(np.isnan(found), np.log10(single)[pair_word], found)
 
-        follows = np.where(words == END, 0, np.log10(counts + shared.prior))
-        terms = (found - follows[pair_word], np.log10(counts + 1)[pair_word], (counts > 0)[pair_word])
-        sums = [np.bincount(text, weights=t[of_pair], minlength=offsets[-1]) for t in terms]
+        # Below each word and frequent predecessor, the classes of the words before them.
+        near_counts = shared.predecessor_counts(near)
+        smoothed = np.log10(shared.far_prior) + found - np.log10(np.maximum(near_counts, 0) + shared.prior)
+        triple_pair, far = (triples >> np.uint64(16)).astype(np.int64), (triples & np.uint64(0xFFFF)).astype(np.uint32)
+        deep = near_counts[triple_pair] >= 0
+        places = np.arange(len(pairs), dtype=np.uint64)
+        longer = _trie(places, triple_pair, far, triple_counts * deep, 10 ** smoothed[triple_pair]).find(places[triple_pair], far)
+        longer = np.where(np.isnan(longer), np.where(deep, smoothed[triple_pair], found[triple_pair]), longer)
+
+        # What divides the next word's weight: this word's count, for a frequent one with the class before it.
+        starts = np.flatnonzero(np.diff(pairs >> np.uint64(16), prepend=~pairs[:1] >> np.uint64(16)))
+        runs_before = np.repeat(np.add.reduceat(pair_counts, starts), np.diff(starts, append=len(pairs)))
+        frequent = shared.predecessor_counts((words >> np.uint64(32)).astype(np.uint32)) >= 0
+        follows = np.log10(np.where(frequent[pair_word], runs_before + shared.far_prior, counts[pair_word] + shared.prior))
+        follows[words[pair_word] == END] = 0
+
+        terms = (longer[of_triple] - follows[of_pair], np.log10(counts + 1)[pair_word][of_pair], (counts > 0)[pair_word][of_pair])
+        sums = [np.bincount(text, weights=t, minlength=offsets[-1]) for t in terms]
         asked = np.zeros(offsets[-1], bool)
         asked[text] = True
         for r, a, b in zip(rows, offsets, offsets[1:]):
@@ -316,7 +358,14 @@ def _added(totals: Broadcast):
 
 
 def text_scores(
-    docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text", prior: float = 300.0, bucket_tokens: int = 1_500_000
+    docs: DataFrame,
+    held_out: Column,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    prior: float = 300.0,
+    far_prior: float = 30.0,
+    bucket_tokens: int = 1_500_000,
+    frequent_share: float = 1e-6,
 ) -> DataFrame:
     """Train on all texts but the held-out ones, and score every text.
 
@@ -333,11 +382,11 @@ def text_scores(
     counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     end = F.max(F.when(F.col("word") == int(END), F.col("n")))
     tokens, kinds, texts = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1)), end).first())
-    frequent = counts.filter(F.col("n") > FREQUENT_SHARE * tokens).toArrow()
+    frequent = counts.filter(F.col("n") > frequent_share * tokens).toArrow()
     words = frequent.column("word").to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(words)
     shared = _Totals(
-        tokens, kinds, texts, words[order], frequent.column("n").to_numpy()[order], max(1, tokens // bucket_tokens), prior
+        tokens, kinds, texts, words[order], frequent.column("n").to_numpy()[order], max(1, tokens // bucket_tokens), prior, far_prior
     )
     totals = spark.sparkContext.broadcast(shared)
     work = mapped(own, _dealt(totals), _WORK).repartition(max(shared.buckets, 1), "bucket").sortWithinPartitions("bucket")

@@ -268,16 +268,25 @@ def test_blocks_decode_from_checkpoints_and_notice_damage():
         token_files.decode_block(data[:100] + bytes([data[100] ^ 1]) + data[101:], table)
 
 
-def test_scores_equal_direct_counts(docs):
+@pytest.mark.parametrize("frequent_share", [1e-6, 2e-3, 1.0])
+def test_scores_equal_direct_counts(docs, frequent_share):
     out = F.col("doc_id") % 5 == 2
     own = {r["doc_id"]: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or "")), "\n"] for r in docs.collect()}
     train = [w for i, w in own.items() if i % 5 != 2]
     single, pairs = Counter(x for w in train for x in w), Counter(p for w in train for p in zip([None, *w], w))
-    tokens, kinds, prior = sum(single.values()), len(single), 300.0
-    for r in language_model.text_scores(docs, out, prior=prior, bucket_tokens=500).collect():
+    triples = Counter(t for w in train for t in zip([None, None, *w], [None, *w], w))
+    tokens, kinds, prior, far_prior = sum(single.values()), len(single), 300.0, 30.0
+
+    def chance(u, v, x):
+        near = (pairs[v, x] + prior * (single[x] + 1) / (tokens + kinds + 1)) / ((single[v] if v else len(train)) + prior)
+        if single[v] <= frequent_share * tokens:
+            return near
+        return (triples[u, v, x] + far_prior * near) / (pairs[u, v] + far_prior)
+
+    for r in language_model.text_scores(docs, out, prior=prior, far_prior=far_prior, bucket_tokens=500, frequent_share=frequent_share).collect():
         w = own[r["doc_id"]]
         base = [(single[x] + 1) / (tokens + kinds + 1) for x in w]
-        model = [(pairs[p] + prior * b) / ((single[p[0]] if p[0] else len(train)) + prior) for p, b in zip(zip([None, *w], w), base)]
+        model = [chance(*t) for t in zip([None, None, *w], [None, *w], w)]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(w), sum(single[x] > 0 for x in w), tokens)
         assert r["base_score"] == pytest.approx(sum(map(math.log10, base)))
         assert r["score"] == pytest.approx(sum(map(math.log10, model)), rel=1e-3)
