@@ -30,6 +30,8 @@ from demandkit.llm.words import hashed_words, mixed, pieces
 
 #: The end of a text, which counts as a word, and its start, which is only a predecessor.
 END, START = np.uint64(0x5E4D0FE4D), np.uint32(0x57A2)
+#: Bytes of text that are dealt to buckets together; each bucket then gets a word of them once.
+DEALT_BYTES = 4_000_000
 _WORK = "bucket int, piece long, words binary, runs binary, before binary, farther binary, texts binary, copies binary, doc_ids array<long>, of_text array<int>, n_tokens array<long>, held_out array<boolean>"
 _SUMS = "piece long, at binary, model binary, base binary, known binary, doc_ids array<long>, of_text array<int>, n_tokens array<long>, held_out array<boolean>"
 
@@ -185,7 +187,7 @@ def _dealt(totals: Broadcast):
         shared, schema = totals.value, None
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", DEALT_BYTES):
                 words, first = _tokens(piece.column("text"))
                 sizes = np.diff(first)
                 place = np.arange(len(words)) - np.repeat(first[:-1], sizes)
@@ -284,8 +286,14 @@ def _scored(totals: Broadcast):
         follows = np.log10(np.where(frequent[pair_word], runs_before + shared.far_prior, counts[pair_word] + shared.prior))
         follows[words[pair_word] == END] = 0
 
-        terms = (longer[of_triple] - follows[of_pair], np.log10(counts + 1)[pair_word][of_pair], (counts > 0)[pair_word][of_pair])
-        sums = [np.bincount(text, weights=t, minlength=offsets[-1]) for t in terms]
+        def summed(terms: np.ndarray) -> np.ndarray:
+            return np.bincount(text, weights=terms, minlength=offsets[-1])
+
+        sums = [
+            summed(longer[of_triple] - follows[of_pair]),
+            summed(np.log10(counts + 1)[pair_word][of_pair]),
+            summed((counts > 0)[pair_word][of_pair]),
+        ]
         asked = np.zeros(offsets[-1], bool)
         asked[text] = True
         for r, a, b in zip(rows, offsets, offsets[1:]):
