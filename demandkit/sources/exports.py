@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from demandkit.functions.parsing import parse_order_time
-from demandkit.sources.tables import RAW_TEXT_COLUMNS
+from demandkit.sources.tables import RAW_TEXT_COLUMNS, fresh_path
 from demandkit.sources.versions import first_line, input_files
 
 USED_COLUMNS = ("order_id",) + RAW_TEXT_COLUMNS
@@ -27,6 +27,7 @@ CSV_OPTIONS = {
 }
 #: A mark that no text holds stands for null while reading, so that "" stays empty text.
 CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00null\x00", "emptyValue": ""}
+_PART = "_shard_part"
 
 
 def read_csv_text(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -78,14 +79,27 @@ def ingest_order_lines(spark: SparkSession, paths, out_path: str, fmt: str = "pa
     return spark.read.parquet(out_path)
 
 
+def in_parts(lines: DataFrame, parts: int) -> DataFrame:
+    """The lines in ``parts`` partitions, each order whole in one of them.
+
+    One task has to write a whole part. The lines are therefore dealt to folders first, by all tasks that read
+    them: compressed columns are several times smaller than the same rows in a shuffle.
+    """
+    spark, dealt = lines.sparkSession, fresh_path(lines.sparkSession, "dealt-lines")
+    lines.withColumn(_PART, F.pmod(F.hash("order_id"), F.lit(parts))).write.partitionBy(_PART).parquet(dealt, compression="zstd")
+    rows = spark.read.schema(T.StructType([*lines.schema, T.StructField(_PART, T.IntegerType())])).parquet(dealt)
+    each = [rows.filter(F.col(_PART) == i).coalesce(1) for i in range(parts)]
+    # Spark joins single partitions to one where a union has nothing else, so it starts with a scan of no files.
+    return reduce(lambda left, right: left.union(right), each, rows.filter(F.col(_PART) < 0)).drop(_PART)
+
+
 def shard_order_lines(lines: DataFrame, out_path: str, parts: int = 10, fmt: str = "parquet") -> DataFrame:
     """Write the lines as ``parts`` files, hashing on ``order_id`` so each order stays in one file.
 
     Parquet parts carry their schema, CSV parts a header; text is kept as it is in both. Returns one row per part with its line and distinct-order counts, read
     back from the written files.
     """
-    shuffled = lines.repartition(parts, "order_id")
-    writer = shuffled.write.mode("overwrite")
+    writer = in_parts(lines, parts).write.mode("overwrite")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(out_path)
         back = lines.sparkSession.read.options(**CSV_READ_OPTIONS).schema(lines.schema).csv(out_path)

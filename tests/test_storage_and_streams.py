@@ -222,3 +222,13 @@ def test_csv_keeps_text_and_matches_headers(spark):
     assert dict(back.dtypes) == {"n": "bigint", "t": "string", "d": "timestamp_ntz", "x": "double", "some": "bigint"}
     got = [(r.n, r.t, r.d, r.x) for r in back.orderBy("n").collect()]
     assert got == [(i, t, dt.datetime(2024, 1, 1), i + 0.5) for i, t in enumerate(texts) for _ in range(2)]
+
+
+def test_lines_come_to_their_part_without_a_shuffle(spark):
+    lines = spark.range(200).select((F.col("id") % 40).alias("order_id"), F.col("id").cast("string").alias("title"))
+    dealt = exports.in_parts(lines.unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS order_id, 'x' AS title")), 3)
+    assert "Exchange" not in dealt._jdf.queryExecution().executedPlan().toString()
+    rows = dealt.select("order_id", F.spark_partition_id().alias("part")).collect()
+    assert len(rows) == 201
+    assert len({part for _, part in rows}) == 3
+    assert len({tuple(r) for r in rows}) == 41
