@@ -24,6 +24,8 @@ ALL_MODELS = MODEL_NAMES + ("ensemble",)
 TEST_SHARE = 0.2
 SEED = 42
 SELECT_K = 10
+#: Memory that each task may take for node statistics while a random forest grows.
+FOREST_TASK_MB = 256
 _HASH_BUCKETS = 1_000_000
 
 
@@ -157,9 +159,10 @@ def forecaster_pipeline(
                 maxDepth=forest.max_depth,
                 featureSubsetStrategy="all",
                 seed=seed,
-                # Larger node batches per pass over the data and cached node ids: fewer,
-                # cheaper passes for deep trees, with the same trees as a result.
-                maxMemoryInMB=1024,
+                # Every task of an executor keeps statistics of its own for a batch of tree nodes, up
+                # to this size and outside the memory that Spark manages. The size only decides how
+                # many passes over the data a level takes: the trees are the same.
+                maxMemoryInMB=FOREST_TASK_MB,
                 cacheNodeIds=True,
             ),
         ],

@@ -90,3 +90,8 @@ def test_linear_matches_least_squares_and_ensemble_is_mean(matrix, tmp_path_fact
 def test_loading_a_missing_model_fails(spark):
     with pytest.raises(Exception):
         load_forecaster(spark, tempfile.mkdtemp(prefix="no-model-"))
+
+
+def test_a_forest_leaves_memory_to_the_other_tasks_of_an_executor(spark):
+    forest = mdl.forecaster_pipeline(["a"], [], models=["random_forest"]).getStages()[-1]
+    assert forest.getMaxMemoryInMB() <= 256
