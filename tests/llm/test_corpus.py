@@ -211,6 +211,29 @@ def test_near_copies_equal_all_pairs(docs):
         assert {tuple(r) for r in found} == {(i, len(sets[i]), group[i]) for i in sets}
 
 
+def test_common_passages_hardly_multiply_the_texts_to_compare(spark, monkeypatch):
+    # Invented texts of 40 to 600 words. Passages tie each to others, and few counters tell common ones from rare ones.
+    draw = random.Random(3)
+    passages = [" ".join(f"p{draw.randrange(10**6)}" for _ in range(12)) for _ in range(60)]
+    texts = []
+    for i in range(400):
+        own = [f"w{draw.randrange(10**6)}" for _ in range(int(30 * 20 ** draw.random()))]
+        texts.append(" ".join([*own, *draw.sample(passages, 2)]))
+    texts += [t + " changed" for t in texts[:50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared, mapped = [], near_copies.mapped
+
+    def watched(table, function, schema):
+        if schema == "a long, b long":
+            compared.append(table)
+        return mapped(table, function, schema)
+
+    monkeypatch.setattr(near_copies, "mapped", watched)
+    whole, cut = (near_copies.near_copies(docs, counter_bits=8, block=block).collect() for block in (1000, 10))
+    assert sorted(whole) == sorted(cut) and len({r["component_id"] for r in cut}) == 400
+    assert compared[1].count() < 10 * len(texts)
+
+
 def test_large_regions_are_joined_exactly():
     draw = np.random.default_rng(3)
     sets = []
